@@ -38,7 +38,9 @@ def game_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_name", "server", "event_code", "event_ts", "level", "valid", "reason"
     )
     path = write_parquet(checked, output_path(spark, "game_log_validation"), partition_by=["valid"])
-    back = spark.read.parquet(path)
+    back = spark.read.schema(
+        "user_name string, server string, event_code int, event_ts timestamp, level int, reason string, valid boolean"
+    ).parquet(path)
     return back.select("user_name", "server", "event_code", "event_ts", "level", "valid", "reason")
 
 

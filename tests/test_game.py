@@ -1,16 +1,32 @@
 import pytest
 
-from skein.plans import game
+from skein.plans import game, stations
 from skein.plans.sql import load
 from tests.oracle import assert_same_rows, duck_connection
 
 JOBS = [
-    "game_daily_kpis",
+    (game, "game_daily_kpis"),
+    (game, "game_log_validation"),
+    (game, "game_time_normalize"),
+    (game, "player_event_lists"),
+    (game, "player_level_ranking"),
+    (game, "player_week_periods"),
+    (game, "game_log_day_union"),
+    (game, "game_log_day_intersect"),
+    (game, "game_log_day_except"),
+    (stations, "station_dwell_time"),
+    (stations, "station_top_dwell"),
+    (stations, "station_stay_overlaps"),
 ]
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_matches_reference_sql(spark, sf001, name):
-    df = getattr(game, name)(spark, sf001)
-    n = assert_same_rows(df, duck_connection(sf001), load(name))
+@pytest.fixture(scope="module")
+def duck(sf001):
+    return duck_connection(sf001)
+
+
+@pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
+def test_matches_reference_sql(spark, sf001, duck, module, name):
+    df = getattr(module, name)(spark, sf001)
+    n = assert_same_rows(df, duck, load(name))
     assert n > 0
