@@ -23,8 +23,8 @@ def extract_pages(pages: DataFrame, html: str = "html", url: str = "url", id_col
     gets an empty one."""
     h = F.col(html)
     title = F.trim(F.regexp_extract(h, r"(?is)<title[^>]*>(.*?)</title\s*>", 1))
-    body = F.regexp_replace(h, r"(?is)<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>|<!--.*?-->", " ")
-    body = F.regexp_replace(body, r"(?s)<[^>]*>", " ")
+    body = F.regexp_replace(h, r"(?is)<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>|<!--.*?-->", "")
+    body = F.regexp_replace(body, r"(?s)<[^>]*>", "")
     body = decode_entities(body)
     content = F.trim(F.regexp_replace(body, r"[\s\p{Z}]+", " "))
     return pages.select(id_col, url, F.coalesce(title, F.lit("")).alias("title"), content.alias("content"))
