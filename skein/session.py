@@ -21,10 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 _OUTPUT_SUBDIR = "skein-output"
 
 
-def build_session(app_name: str = "skein", master: str = "local[*]", partitions: int = 8) -> SparkSession:
+def build_session(app_name: str = "skein", master: str = "local[*]", partitions: int = 8,
+                  driver_memory: str | None = None) -> SparkSession:
     """A session configured the way the library expects (UTC, adaptive execution, no UI)."""
+    builder = SparkSession.builder
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.sql.adaptive.enabled", "true")
