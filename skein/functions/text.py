@@ -32,7 +32,7 @@ def is_token(piece: Column) -> Column:
 
 def whitespace_terms(text: Column) -> Column:
     """Runs of non-white-space characters, case kept."""
-    return F.filter(F.split(text, WHITESPACE), lambda t: t != "")
+    return F.array_remove(F.split(text, WHITESPACE), "")
 
 
 def code_points(text: Column) -> Column:

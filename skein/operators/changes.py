@@ -112,8 +112,8 @@ def upsert_records(table: DataFrame, patches: DataFrame, key: str, seq: str, fie
     return apply_changes(table, patches.withColumn("op", F.lit("upsert")), key, seq, fields)
 
 
-def delete_records(table: DataFrame, key: str, ids: DataFrame | None = None, where=None) -> tuple[DataFrame, DataFrame]:
-    """Delete by id and/or by predicate; returns (remaining rows, one-row count of deleted rows).
+def delete_records(table: DataFrame, key: str, ids: DataFrame | None = None, where=None):
+    """Delete by id and/or by predicate; returns (remaining rows, the deleted count as a scalar Column).
 
     Rows whose predicate is null stay.
     """
@@ -122,9 +122,7 @@ def delete_records(table: DataFrame, key: str, ids: DataFrame | None = None, whe
         kept = kept.join(ids.select(key).distinct(), key, "left_anti")
     if where is not None:
         kept = kept.where(~F.coalesce(where, F.lit(False)))
-    total = table.agg(F.count(F.lit(1)).alias("_all")).withColumn("_one", F.lit(1))
-    left = kept.agg(F.count(F.lit(1)).alias("_kept")).withColumn("_one", F.lit(1))
-    deleted = total.join(left, "_one").select((F.col("_all") - F.col("_kept")).alias("deleted_total"))
+    deleted = table.select(F.count(F.lit(1))).scalar() - kept.select(F.count(F.lit(1))).scalar()
     return kept, deleted
 
 

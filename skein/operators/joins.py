@@ -48,8 +48,7 @@ def anti(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
 def attach_total(df: DataFrame, name: str = "total") -> DataFrame:
     """Add the frame's row count as a column on every row.
 
-    The count is a one-row aggregate joined back on a constant key with a
-    broadcast hash join, so no row is paired with anything but that single row.
+    The count is a scalar subquery: computed once (partial counts per task,
+    one tiny final merge) and inlined as a constant, with no join at all.
     """
-    total = df.agg(F.count(F.lit(1)).alias(name)).withColumn("_one", F.lit(1))
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one", "inner").drop("_one")
+    return df.withColumn(name, df.select(F.count(F.lit(1))).scalar())

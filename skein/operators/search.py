@@ -88,8 +88,16 @@ def term_hits(docs: DataFrame, id_col: str, fields: Sequence[str], terms: DataFr
     matched = exploded.join(F.broadcast(qt.select("term").distinct()), "term", "left_semi")
     tf = matched.groupBy("field", "term", "id").agg(F.count(F.lit(1)).alias("tf"), F.first("dl").alias("dl"))
     df = tf.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
-    stats = ft.groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"), F.avg(F.size("toks")).alias("avgdl"))
-    hits = tf.join(df, ["field", "term"]).join(F.broadcast(stats), "field")
+    hits = tf.join(df, ["field", "term"])
+    if len(fields) == 1:
+        # one field: its statistics are two scalars computed once
+        hits = hits.withColumn("n_docs", ft.select(F.count(F.lit(1))).scalar()).withColumn(
+            "avgdl", ft.select(F.avg(F.size("toks"))).scalar()
+        )
+    else:
+        # per-field statistics: one row per field, broadcast (bounded by the number of fields)
+        stats = ft.groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"), F.avg(F.size("toks")).alias("avgdl"))
+        hits = hits.join(F.broadcast(stats), "field")
     if query_key:
         hits = hits.join(qt, "term")
     return hits
@@ -227,8 +235,7 @@ def sorted_hits(hits: DataFrame, docs: DataFrame, id_col: str, post_filter: Colu
     if post_filter is not None:
         rows = rows.where(post_filter)
     page = paginate(rows, order, start, size)
-    total = rows.agg(F.count(F.lit(1)).alias("total")).withColumn("_one", F.lit(1))
-    return page.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
+    return page.withColumn("total", rows.select(F.count(F.lit(1))).scalar())
 
 
 def highlight(hits: DataFrame, token_rows: DataFrame, texts: DataFrame, terms: Sequence[str], id_col: str = "id",

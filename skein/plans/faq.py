@@ -58,8 +58,8 @@ def _blank(c):
 def faq_fill_blanks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defaults for blank category, answer and state, and whether the state equals the first row's."""
     rows = faq(spark, data_dir)
-    first = rows.agg(F.min_by("state", "id").alias("_first_state")).withColumn("_one", F.lit(1))
-    joined = rows.withColumn("_one", F.lit(1)).join(F.broadcast(first), "_one")
+    first_state = rows.select(F.min_by("state", "id")).scalar()
+    joined = rows.withColumn("_first_state", first_state)
     return joined.select(
         "id",
         F.when(_blank(F.col("classify_name")), F.lit(DEFAULT_CATEGORY)).otherwise(F.col("classify_name")).alias("classify_name"),
@@ -189,8 +189,7 @@ def faq_delete_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete rows named by ``delete`` changes and rows with state '0'; count the deleted rows."""
     ids = _changes(spark, data_dir, "delete").select("id")
     kept, deleted = changes.delete_records(faq(spark, data_dir), "id", ids, F.col("state") == "0")
-    kept = kept.select("id", "ask").withColumn("_one", F.lit(1))
-    return kept.join(F.broadcast(deleted.withColumn("_one", F.lit(1))), "_one").select("id", "ask", "deleted_total")
+    return kept.select("id", "ask", deleted.alias("deleted_total"))
 
 
 # ---------------------------------------------------------------- postings and search

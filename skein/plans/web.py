@@ -169,6 +169,8 @@ def ip_province_hits(spark: SparkSession, data_dir: str, run_date: dt.date | str
     partition overwrite, so a rerun for the same date replaces that day's rows
     instead of doubling them; write errors propagate to the caller.
     """
+    if run_date is None:
+        run_date = dt.datetime.now(dt.timezone.utc).date()
     report = province_hits(spark, data_dir, run_date)
     path = output_path(spark, "region_report")
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
@@ -177,9 +179,9 @@ def ip_province_hits(spark: SparkSession, data_dir: str, run_date: dt.date | str
         report.coalesce(1).write.mode("overwrite").partitionBy("access_date").parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    stamp = report.select("access_date").limit(1)
+    day = run_date if run_date is not None else dt.datetime.now(dt.timezone.utc).date()
     back = spark.read.schema("province string, hits bigint, access_date date").parquet(path)
-    return back.join(stamp, "access_date", "left_semi").select("access_date", "province", "hits")
+    return back.where(F.col("access_date") == F.lit(str(day)).cast("date")).select("access_date", "province", "hits")
 
 
 def province_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

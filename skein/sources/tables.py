@@ -7,11 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from skein.session import ensure_utc
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``.
 
     Parquet keeps column pruning and filter push-down available to every job
-    that reads through here.
+    that reads through here.  With ``spread``, a table that arrives in fewer
+    input partitions than the cluster has cores (a small file, or one row
+    group) is redistributed round-robin so per-row heavy work such as
+    tokenising long texts runs on every core; a large table is left as read.
     """
     ensure_utc(spark)
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
