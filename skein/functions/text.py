@@ -12,6 +12,8 @@ PIECE_PATTERN = TOKEN_PATTERN + r"|[^\p{L}\p{N}]+"
 # white space for plain word splitting: Java white space, Unicode separators, and the
 # information separators and next-line character that Unicode also treats as spaces
 WHITESPACE = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]+"
+# any character that is not white space in the sense above
+NON_WHITESPACE = r"[^\s\p{Z}\x{1C}-\x{1F}\x{85}]"
 # one code point, line terminators included
 CODE_POINT = r"(?s)."
 
