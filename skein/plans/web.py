@@ -261,3 +261,35 @@ def publish_access_messages(spark: SparkSession, data_dir: str, topic: str = "ac
     out = access_messages(spark, data_dir, topic)
     path = messages.publish(out, sink_path=output_path(spark, "published", topic))
     return spark.read.schema("topic string, key string, value string").json(path)
+
+
+def status_hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per status code and UTC hour, every status on every hour of the log's span."""
+    return timeseries.series_histogram(access_log(spark, data_dir), "ts", "status")
+
+
+def status_request_forecast(spark: SparkSession, data_dir: str, window: int = 30, period: int = 7) -> DataFrame:
+    """Holt-Winters one-step forecast of each status code's hourly request count.
+
+    One series per status; the trailing frames are partitioned by status, so
+    every series is forecast in parallel.
+    """
+    grid = timeseries.series_histogram(access_log(spark, data_dir), "ts", "status")
+    return timeseries.holt_winters_forecast(
+        grid, "hour_start", "requests", window, period, series=["status"]
+    ).select("status", "hour_start", "value", "forecast")
+
+
+# the method report as SQL over the registered log view
+METHOD_REPORT_SQL = """
+SELECT method, count(*) AS requests, sum(bytes) AS total_bytes, count(DISTINCT client_ip) AS clients
+FROM access_log
+GROUP BY method
+"""
+
+
+def access_log_sql_report(spark: SparkSession, data_dir: str, sql: str = METHOD_REPORT_SQL) -> DataFrame:
+    """Run a SQL report over the access log registered as the view ``access_log``."""
+    from skein.operators.relational import query_table
+
+    return query_table(spark, sql, access_log=access_log(spark, data_dir))
