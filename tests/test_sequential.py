@@ -134,10 +134,32 @@ def test_counter_snapshot_matches_replay(spark):
     ]
     df = spark.createDataFrame(ops, "op_id long, cmd string, key string, arg string")
     vals, failed = replay_counters(ops)
-    got = {r["key"]: (r["value"], r["failed"]) for r in counter_values(df).collect()}
-    assert set(got) == set(vals)
-    for k, v in vals.items():
-        assert got[k] == (v, failed.get(k, 0))
+    for width in (1 << 20, 4, 3, 1):
+        got = {r["key"]: (r["value"], r["failed"]) for r in counter_values(df, bucket_width=width).collect()}
+        assert set(got) == set(vals), width
+        for k, v in vals.items():
+            assert got[k] == (v, failed.get(k, 0)), (width, k)
+
+
+def test_counter_snapshot_random_logs_any_bucket_width(spark):
+    import random
+
+    rnd = random.Random(7)
+    ops = []
+    for i in range(1, 400):
+        cmd = rnd.choice(["INCR", "INCR", "INCRBY", "DECR", "SET", "DEL", "INCRBY"])
+        arg = None
+        if cmd == "SET":
+            arg = rnd.choice(["5", "-2", "x", "007", "1.5", ""])
+        elif cmd == "INCRBY":
+            arg = rnd.choice(["3", "-1", "a", None, "10"])
+        ops.append((i, cmd, rnd.choice(["hot", "hot", "hot", "k1", "k2"]), arg))
+    df = spark.createDataFrame(ops, "op_id long, cmd string, key string, arg string")
+    vals, failed = replay_counters(ops)
+    expect = {k: (v, failed.get(k, 0)) for k, v in vals.items()}
+    for width in (1 << 20, 50, 7):
+        got = {r["key"]: (r["value"], r["failed"]) for r in counter_values(df, bucket_width=width).collect()}
+        assert got == expect, width
 
 
 def test_segmentation_forward_longest_match(spark):
