@@ -30,3 +30,12 @@ def test_matches_reference_sql(spark, sf001, duck, module, name):
     df = getattr(module, name)(spark, sf001)
     n = assert_same_rows(df, duck, load(name))
     assert n > 0
+
+
+@pytest.mark.parametrize("bucket_seconds", [60, 3600, 86_400 * 400])
+def test_dwell_time_independent_of_bucket_width(spark, sf001, duck, bucket_seconds):
+    from skein.operators.stations import dwell_time
+    from skein.sources.tables import read_table
+
+    df = dwell_time(read_table(spark, sf001, "station_log"), bucket_seconds)
+    assert assert_same_rows(df, duck, load("station_dwell_time")) > 0
