@@ -54,10 +54,10 @@ def build_postings(docs: DataFrame, id_col: str, fields: Sequence[str]) -> DataF
     return post.join(df, ["field", "term"]).select("field", "term", "id", "tf", "positions", "field_len", "df")
 
 
-def write_postings(postings: DataFrame, path: str) -> str:
+def write_postings(postings: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Store postings range-partitioned and sorted by (field, term), so a term lookup reads one slice."""
     postings.repartitionByRange("field", "term").sortWithinPartitions("field", "term", "id").write.mode(
-        "overwrite"
+        mode
     ).parquet(path)
     return path
 

@@ -13,7 +13,7 @@ from skein.operators import aggregates, changes, search, similarity
 from skein.operators import text as textops
 from skein.operators.joins import attach_total
 from skein.operators.ordering import global_positions
-from skein.session import fresh_path, output_path
+from skein.session import fresh_path, publish_latest
 from skein.sources.tables import read_table
 
 CHANGE_FIELDS = ["ask", "answer", "classify_name", "state"]
@@ -124,9 +124,10 @@ def faq_documents(rows: DataFrame) -> DataFrame:
 
 
 def publish_documents(docs: DataFrame, path: str) -> DataFrame:
-    """Write documents keyed by ``doc_id`` to ``path``; a rerun replaces them instead of adding copies."""
-    docs.repartition("doc_id").write.mode("overwrite").parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    """Write documents clustered by ``doc_id`` to a new ``path`` and make it the current ``faq_documents``
+    version: a rerun publishes a complete new version instead of adding copies to the old one."""
+    docs.repartition("doc_id").write.mode("errorifexists").parquet(path)
+    return publish_latest(docs.sparkSession, "faq_documents_current", path)
 
 
 def faq_republish(spark: SparkSession, data_dir: str, alias: str = "faq_documents") -> DataFrame:
@@ -162,7 +163,7 @@ def faq_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The FAQ snapshot after the whole change log, with versions, written to a new location."""
     path = fresh_path(spark, "faq_snapshots")
     faq_after_state(spark, data_dir).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return publish_latest(spark, "faq_snapshot", path)
 
 
 def faq_change_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,8 +198,8 @@ def faq_delete_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def faq_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings of questions and plain answers, stored sorted by field and term."""
     post = search.build_postings(faq(spark, data_dir), "id", POSTING_FIELDS)
-    path = search.write_postings(post, output_path(spark, "faq_postings"))
-    return spark.read.parquet(path)
+    path = search.write_postings(post, fresh_path(spark, "faq_postings"))
+    return publish_latest(spark, "faq_postings", path)
 
 
 def faq_refresh_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,8 +218,8 @@ def faq_refresh_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = kept.unionByName(fresh)
     df = merged.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
     refreshed = merged.join(df, ["field", "term"]).select("field", "term", "id", "tf", "positions", "field_len", "df")
-    path = search.write_postings(refreshed, fresh_path(spark, "faq_postings_refreshed"))
-    return spark.read.parquet(path)
+    path = search.write_postings(refreshed, fresh_path(spark, "faq_postings"))
+    return publish_latest(spark, "faq_postings", path)
 
 
 def faq_search_min_match(spark: SparkSession, data_dir: str, text: str = "怎么贷款", field: str = "ask",

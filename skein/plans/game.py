@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.times import epoch_millis
 from skein.operators import sets, users
-from skein.session import output_path
+from skein.session import fresh_path, publish_latest
 from skein.sources.files import write_parquet
 from skein.sources.tables import read_table
 
@@ -37,7 +37,7 @@ def game_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = validated_game_log(spark, data_dir).select(
         "user_name", "server", "event_code", "event_ts", "level", "valid", "reason"
     )
-    path = write_parquet(checked, output_path(spark, "game_log_validation"), partition_by=["valid"])
+    path = write_parquet(checked, fresh_path(spark, "game_log_validation"), partition_by=["valid"])
     back = spark.read.schema(
         "user_name string, server string, event_code int, event_ts timestamp, level int, reason string, valid boolean"
     ).parquet(path)
@@ -48,14 +48,15 @@ def game_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily new users, active users, next-day retention for every day of the game log.
 
     Rows with an unparseable time, no type or no user are quarantined; the KPI
-    table replaces earlier output and is returned as written.
+    table is written as a new version, becomes the current ``game_daily_kpis``
+    view (replacing the earlier version for readers) and is returned as written.
     """
     checked = validated_game_log(spark, data_dir)
     quarantine = checked.where(~F.col("valid")).select("event_type", "event_time", "server", "user_name", "reason")
-    write_parquet(quarantine, output_path(spark, "game_daily_kpis", "quarantine"))
+    write_parquet(quarantine, fresh_path(spark, "game_daily_kpis", "quarantine"))
     kpis = users.daily_kpis(checked.where(F.col("event_ts").isNotNull()))
-    path = write_parquet(kpis.coalesce(1), output_path(spark, "game_daily_kpis", "kpis"))
-    return spark.read.parquet(path)
+    path = write_parquet(kpis.coalesce(1), fresh_path(spark, "game_daily_kpis", "kpis"))
+    return publish_latest(spark, "game_daily_kpis", path)
 
 
 def game_daily_kpis_view(spark: SparkSession, data_dir: str) -> DataFrame:

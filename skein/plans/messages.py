@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.times import parse_plain_time
 from skein.operators.joins import attach_total
-from skein.session import output_path
+from skein.session import fresh_path, publish_latest
 from skein.sources import files
 from skein.sources.tables import read_table
 from skein.streaming import bursts, records, words
@@ -25,7 +25,7 @@ def item_event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed 13-field item events; records that cannot be decoded go, with raw bytes, to a quarantine."""
     decoded = records.decode_item_events(messages(spark, data_dir))
     bad = decoded.where(~F.col("ok")).select("partition", "offset", "value", "timestamp")
-    files.write_parquet(bad, output_path(spark, "item_events", "quarantine"))
+    files.write_parquet(bad, fresh_path(spark, "item_events", "quarantine"))
     return decoded.select("partition", "offset", "ok", "event_type", "user", "item", "item_id", "event_ts", "delay_s")
 
 
@@ -47,7 +47,7 @@ def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word frequencies over the text topic, written as ``word TAB count`` lines (target cleared first)."""
     counts = words.word_counts(text_lines(spark, data_dir))
-    path = files.write_text(counts, output_path(spark, "word_count_lines"))
+    path = files.write_text(counts, fresh_path(spark, "word_count_lines"))
     back = spark.read.text(path)
     return back.select(
         F.regexp_extract("value", r"(?s)^(.*)\t(\d+)\z", 1).alias("word"),

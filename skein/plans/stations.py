@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skein.operators import stations
-from skein.session import output_path
+from skein.session import fresh_path, publish_latest
 from skein.sources.files import write_parquet
 from skein.sources.tables import read_table
 
@@ -18,8 +18,8 @@ def station_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_top_dwell(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """Each phone's two longest-stay known stations with coordinates, written as a table."""
     top = stations.top_stations(read_table(spark, data_dir, "station_log"), read_table(spark, data_dir, "base_stations"), n)
-    path = write_parquet(top, output_path(spark, "station_top_dwell"))
-    return spark.read.parquet(path)
+    path = write_parquet(top, fresh_path(spark, "station_top_dwell"))
+    return publish_latest(spark, "station_top_dwell", path)
 
 
 def station_stay_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

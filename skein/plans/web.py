@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skein.functions.web import ip_number, url_host, url_path
 from skein.operators import aggregates, logs, ordering, timeseries
 from skein.operators.rate_limit import rate_limit
-from skein.session import output_path
+from skein.session import fresh_path, output_path, publish_latest
 from skein.sources import files, messages
 from skein.sources.tables import read_table
 
@@ -40,7 +40,7 @@ def ip_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_top_per_host(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The ``n`` most requested URLs of each host, written as one folder per host."""
     top = logs.top_urls_per_host(access_log(spark, data_dir), n)
-    path = files.write_by_key(top, "host", output_path(spark, "url_top_per_host"))
+    path = files.write_by_key(top, "host", fresh_path(spark, "url_top_per_host"))
     back = spark.read.schema("url string, hits bigint, rank int, host string").parquet(path)
     return back.select("host", "url", "hits", "rank")
 
@@ -54,7 +54,7 @@ def url_top_for_hosts(spark: SparkSession, data_dir: str, hosts: Sequence[str] =
 def access_log_by_host_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the access log as one folder per host (null hosts in their own folder)."""
     log = access_log(spark, data_dir).withColumn("host", url_host(F.col("url")))
-    path = files.write_by_key(log, "host", output_path(spark, "access_log_by_host"))
+    path = files.write_by_key(log, "host", fresh_path(spark, "access_log_by_host"))
     back = spark.read.schema(ACCESS_DDL + ", host string").parquet(path)
     return back.select("host", *ACCESS_COLUMNS)
 
@@ -62,7 +62,7 @@ def access_log_by_host_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 def access_log_hash_buckets(spark: SparkSession, data_dir: str, n: int = 16) -> DataFrame:
     """Spread access rows into ``n`` files, all rows of one client address in the same file."""
     log = access_log(spark, data_dir).select("client_ip")
-    path = files.write_hashed(log, "client_ip", n, output_path(spark, "access_log_hash_buckets"))
+    path = files.write_hashed(log, "client_ip", n, fresh_path(spark, "access_log_hash_buckets"))
     return spark.read.parquet(path).select("client_ip", F.col("bucket").cast("int"))
 
 
@@ -162,26 +162,27 @@ def province_hits(spark: SparkSession, data_dir: str, run_date: dt.date | str |
     return hits.select(stamp.alias("access_date"), "province", "hits")
 
 
-def ip_province_hits(spark: SparkSession, data_dir: str, run_date: dt.date | str | None = None) -> DataFrame:
-    """Province hit counts appended to the region report table under the run date.
+def ip_province_hits(spark: SparkSession, data_dir: str, run_date: dt.date | str | None = None,
+                     report_path: str | None = None) -> DataFrame:
+    """Province hit counts appended to the region report table, stamped with the run date.
 
-    The report is partitioned by ``access_date`` and written with dynamic
-    partition overwrite, so a rerun for the same date replaces that day's rows
-    instead of doubling them; write errors propagate to the caller.
+    The report table (``report_path``, by default a folder under the shared
+    output root) is partitioned by ``access_date``; each run appends its rows
+    with its own ``run_id``, so earlier rows are never deleted and a reader
+    can take the newest run of a date.  Write errors propagate to the caller.
+    Returns this run's rows as read back from the table.
     """
+    import uuid
+
     if run_date is None:
         run_date = dt.datetime.now(dt.timezone.utc).date()
-    report = province_hits(spark, data_dir, run_date)
-    path = output_path(spark, "region_report")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        report.coalesce(1).write.mode("overwrite").partitionBy("access_date").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    day = run_date if run_date is not None else dt.datetime.now(dt.timezone.utc).date()
-    back = spark.read.schema("province string, hits bigint, access_date date").parquet(path)
-    return back.where(F.col("access_date") == F.lit(str(day)).cast("date")).select("access_date", "province", "hits")
+    run_id = uuid.uuid4().hex
+    report = province_hits(spark, data_dir, run_date).withColumn("run_id", F.lit(run_id))
+    path = report_path or output_path(spark, "region_report")
+    report.coalesce(1).write.mode("append").partitionBy("access_date").parquet(path)
+    back = spark.read.schema("province string, hits bigint, run_id string, access_date date").parquet(path)
+    mine = (F.col("access_date") == F.lit(str(run_date)).cast("date")) & (F.col("run_id") == run_id)
+    return back.where(mine).select("access_date", "province", "hits")
 
 
 def province_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +260,7 @@ def access_messages(spark: SparkSession, data_dir: str, topic: str = "access") -
 def publish_access_messages(spark: SparkSession, data_dir: str, topic: str = "access") -> DataFrame:
     """Publish the access log as messages; a file sink stands in for a broker here."""
     out = access_messages(spark, data_dir, topic)
-    path = messages.publish(out, sink_path=output_path(spark, "published", topic))
+    path = messages.publish(out, sink_path=fresh_path(spark, "published", topic))
     return spark.read.schema("topic string, key string, value string").json(path)
 
 

@@ -91,6 +91,16 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts, uuid.uuid4().hex])
 
 
+def publish_latest(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
+    """Point the session view ``name`` at the output just written to ``path`` and return it.
+
+    Outputs are written to a new folder per run, so nothing earlier is deleted;
+    the view is how readers find the newest version.
+    """
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT * FROM {fmt}.`{path}`")
+    return spark.table(name)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return the reloaded frame.
 

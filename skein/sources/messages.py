@@ -26,7 +26,7 @@ def publish(messages: DataFrame, sink_path: str | None = None, kafka_options: di
         return None
     if sink_path is None:
         raise ValueError("give kafka_options or a sink_path")
-    messages.write.mode("overwrite").json(sink_path)
+    messages.write.mode("errorifexists").json(sink_path)
     return sink_path
 
 

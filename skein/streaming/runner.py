@@ -20,7 +20,11 @@ BATCH_COLUMN = "_batch"
 
 
 def upsert_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function storing each batch's rows under ``<path>/_batch=<id>``."""
+    """A ``foreachBatch`` function storing each batch's rows under ``<path>/_batch=<id>``.
+
+    Only a replay of the same micro-batch (after a failure, with the same
+    checkpoint) writes to an existing folder, and it writes the same rows.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
