@@ -198,3 +198,31 @@ def test_holt_winters_matches_direct_computation(spark):
             assert got[t] is None
         else:
             assert abs(got[t] - expect) <= 1e-9 * max(1.0, abs(expect))
+
+
+def test_changes_random_logs_any_bucket_width(spark):
+    import random
+
+    rnd = random.Random(11)
+    table = [{"id": i, "ask": f"a{i}", "answer": None if i % 3 else f"x{i}", "pure_text_answer": f"p{i}",
+              "classify_name": "c", "state": str(i % 2)} for i in range(1, 6)]
+    log = []
+    for cid in range(1, 300):
+        op = rnd.choice(["index", "update", "update", "upsert", "delete"])
+        i = rnd.choice([1, 1, 1, 2, 3, 7, 8])
+        vals = {f: (rnd.choice([None, f"{f}{cid}"]) if op != "delete" else None) for f in FIELDS}
+        log.append({"change_id": cid, "op": op, "id": i, "ask": vals["ask"], "answer": vals["answer"],
+                    "classify_name": vals["classify_name"], "state": vals["state"]})
+    schema = "id long, ask string, answer string, pure_text_answer string, classify_name string, state string"
+    tdf = spark.createDataFrame(table, schema)
+    ldf = spark.createDataFrame(log, "change_id long, op string, id long, ask string, answer string, classify_name string, state string")
+    state, status = replay_changes(table, log)
+    for width in (1 << 20, 40, 7, 1):
+        got = {r["id"]: r.asDict() for r in changes.apply_changes(tdf, ldf, "id", "change_id", FIELDS, ["pure_text_answer"], bucket_width=width).collect()}
+        assert set(got) == set(state), width
+        for i, rec in state.items():
+            for k in FIELDS + ["pure_text_answer", "version"]:
+                assert got[i][k] == rec[k], (width, i, k, got[i][k], rec[k])
+        hist = changes.change_history(tdf, ldf, "id", "change_id", FIELDS, bucket_width=width).where("_phase = 1")
+        st = sorted((r["change_id"], r["status"], r["version"]) for r in hist.collect())
+        assert st == sorted(status), width
