@@ -32,7 +32,7 @@ def game_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the game log into typed valid rows and a quarantine with reasons.
 
     Writes one folder partitioned by ``valid``: ``valid=true`` is the typed table,
-    ``valid=false`` the quarantine.  Returns every row with its verdict.
+    ``valid=false`` the quarantine.  Returns every row with its outcome.
     """
     checked = validated_game_log(spark, data_dir).select(
         "user_name", "server", "event_code", "event_ts", "level", "valid", "reason"
