@@ -44,9 +44,24 @@ def read_upserted(spark: SparkSession, path: str, key: Sequence[str], schema: st
 
 def run_available(stream: DataFrame, checkpoint: str, mode: str = "append", sink_path: str | None = None,
                   foreach_batch: Callable[[DataFrame, int], None] | None = None, fmt: str = "parquet",
-                  name: str | None = None) -> StreamingQuery:
+                  name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Process everything available now, in as many micro-batches as the source's rate cap allows,
-    then stop.  Calling it again with the same checkpoint continues where the last run ended."""
+    then stop.  Calling it again with the same checkpoint continues where the last run ended.
+
+    ``state_partitions`` sets the number of state-store partitions of a stateful
+    query; it is recorded in the checkpoint at the first start and kept after.
+    """
+    spark = stream.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return _start_and_wait(stream, checkpoint, mode, sink_path, foreach_batch, fmt, name)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def _start_and_wait(stream, checkpoint, mode, sink_path, foreach_batch, fmt, name) -> StreamingQuery:
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
