@@ -282,3 +282,90 @@ def test_potion_alerts_batch_rule(spark, sf001, tables):
     got = {(x["user"], int(x["window_start"].replace(tzinfo=dt.timezone.utc).timestamp() * 1000)): x["uses"]
            for x in collect(messages.potion_burst_alerts_batch(spark, sf001))}
     assert got == expect
+
+
+ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " "), ("&copy;", "©"), ("&middot;", "·"), ("&amp;", "&")]
+
+
+def extract(html):
+    m = re.search(r"<title[^>]*>(.*?)</title\s*>", html, re.I | re.S)
+    title = m.group(1).strip() if m else ""
+    body = re.sub(r"<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>|<!--.*?-->", "", html, flags=re.I | re.S)
+    body = re.sub(r"<[^>]*>", "", body, flags=re.S)
+    for ent, ch in ENTITIES:
+        body = body.replace(ent, ch)
+    return title, re.sub(r"\s+", " ", body).strip()
+
+
+def test_page_extract_and_index_search(spark, sf001, tables):
+    pages = tables("pages")
+    expect = {p["page_id"]: (p["url"],) + extract(p["html"]) for p in pages}
+    got = {r.page_id: (r.url, r.title, r.content) for r in documents.page_extract(spark, sf001).collect()}
+    assert got == expect
+    # BM25 on the title field for the default query
+    q = {t for t, _, _ in tokens("the and")}
+    titles = {pid: [t for t, _, _ in tokens(v[1])] for pid, v in expect.items()}
+    n, avgdl = len(titles), sum(len(v) for v in titles.values()) / len(titles)
+    df = collections.Counter(t for v in titles.values() for t in set(v) if t in q)
+    scores = {}
+    for pid, toks in titles.items():
+        s, hit = 0.0, False
+        for t in q:
+            tf = toks.count(t)
+            if tf:
+                hit = True
+                idf = math.log(1 + (n - df[t] + 0.5) / (df[t] + 0.5))
+                s += idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(toks) / avgdl))
+        if hit:
+            scores[pid] = s
+    top = sorted(scores.items(), key=lambda kv: (-round(kv[1], 6), kv[0]))[:10]
+    rows = sorted(documents.page_index_search(spark, sf001).collect(), key=lambda r: r["rank"])
+    assert [(r.page_id, r.rank, r.total_hits) for r in rows] == [(pid, i + 1, len(scores)) for i, (pid, _) in enumerate(top)]
+    assert all(abs(r.score - s) < 1e-9 for r, (_, s) in zip(rows, top))
+
+
+def _replay(table, log, only):
+    fields = ["ask", "answer", "classify_name", "state"]
+    state = {r["id"]: {**{f: r[f] for f in fields}, "version": 1} for r in table}
+    for c in sorted((c for c in log if c["op"] == only), key=lambda c: c["change_id"]):
+        i, present = c["id"], c["id"] in state
+        if only == "index":
+            state[i] = {**{f: c[f] for f in fields}, "version": state[i]["version"] + 1 if present else 1}
+        elif present:
+            for f in fields:
+                if c[f] is not None:
+                    state[i][f] = c[f]
+            state[i]["version"] += 1
+        elif only == "upsert":
+            state[i] = {**{f: c[f] for f in fields}, "version": 1}
+    return state
+
+
+@pytest.mark.parametrize("name,op", [("faq_put_records", "index"), ("faq_patch_records", "update"), ("faq_upsert_records", "upsert")])
+def test_single_op_change_jobs(spark, sf001, tables, name, op):
+    expect = _replay(tables("faq"), tables("faq_changes"), op)
+    got = {r.id: {k: v for k, v in r.asDict().items() if k != "id"} for r in getattr(faq, name)(spark, sf001).collect()}
+    assert got == expect
+
+
+def test_published_messages(spark, sf001, tables):
+    def text(v):
+        if v is None:
+            return ""
+        if isinstance(v, dt.datetime):
+            return v.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
+        return str(v)
+
+    cols = ["ts", "client_ip", "method", "url", "status", "bytes", "request_time", "user_agent", "referer"]
+    expect = collections.Counter(("access", r["client_ip"], "\t".join(text(r[c]) for c in cols)) for r in tables("access_log"))
+    got = collections.Counter((r.topic, r.key, r.value) for r in web.publish_access_messages(spark, sf001).collect())
+    assert got == expect
+
+
+def test_hash_buckets_keep_addresses_together(spark, sf001, tables):
+    rows = web.access_log_hash_buckets(spark, sf001).collect()
+    assert len(rows) == len(tables("access_log"))
+    buckets = collections.defaultdict(set)
+    for r in rows:
+        buckets[r.client_ip].add(r.bucket)
+    assert all(len(b) == 1 and 0 <= next(iter(b)) < 16 for b in buckets.values())
