@@ -64,16 +64,31 @@ def top_stations(log: DataFrame, stations: DataFrame, n: int = 2, max_broadcast_
     return ranked.select("phone", "station_id", "dwell_seconds", "lon", "lat", "rank")
 
 
-def stay_overlaps(log: DataFrame) -> DataFrame:
-    """Consecutive stays of a phone that overlap or touch, with the overlap in seconds."""
-    s = stays(log)
-    w = Window.partitionBy("phone").orderBy("start", "end", "station_id")
-    s = (
+def stay_overlaps(log: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
+    """Consecutive stays of a phone that overlap or touch, with the overlap in seconds.
+
+    Stays are ordered per phone by (start, end, station).  The next stay is
+    found in two levels, as for the stays themselves: inside (phone, start-time
+    bucket), then from the first stay of the following non-empty bucket, so a
+    phone with a very long history is split across tasks.
+    """
+    s = stays(log, bucket_seconds).withColumn("_b", F.floor(F.unix_seconds("start") / F.lit(bucket_seconds)))
+    w = Window.partitionBy("phone", "_b").orderBy("start", "end", "station_id")
+    local = (
         s.withColumn("station_b", F.lead("station_id").over(w))
         .withColumn("start_b", F.lead("start").over(w))
         .withColumn("end_b", F.lead("end").over(w))
     )
-    hit = s.where(F.col("start_b").isNotNull() & (F.col("start_b") <= F.col("end")))
+    first = F.min_by(F.struct("station_id", "start", "end"), F.struct("start", "end", "station_id"))
+    heads = s.groupBy("phone", "_b").agg(first.alias("_first"))
+    heads = heads.withColumn("_next", F.lead("_first").over(Window.partitionBy("phone").orderBy("_b")))
+    tails = local.where(F.col("start_b").isNull()).drop("station_b", "start_b", "end_b")
+    fixed = tails.join(heads.select("phone", "_b", "_next"), ["phone", "_b"]).select(
+        "phone", "station_id", "start", "end", "_b",
+        F.col("_next.station_id").alias("station_b"), F.col("_next.start").alias("start_b"), F.col("_next.end").alias("end_b"),
+    )
+    pairs = local.where(F.col("start_b").isNotNull()).unionByName(fixed)
+    hit = pairs.where(F.col("start_b").isNotNull() & (F.col("start_b") <= F.col("end")))
     overlap = F.unix_seconds(F.least("end", "end_b")) - F.unix_seconds(F.col("start_b"))
     return hit.select(
         "phone", F.col("station_id").alias("station_a"), F.col("start").alias("start_a"), F.col("end").alias("end_a"),

@@ -39,3 +39,12 @@ def test_dwell_time_independent_of_bucket_width(spark, sf001, duck, bucket_secon
 
     df = dwell_time(read_table(spark, sf001, "station_log"), bucket_seconds)
     assert assert_same_rows(df, duck, load("station_dwell_time")) > 0
+
+
+@pytest.mark.parametrize("bucket_seconds", [60, 3600])
+def test_stay_overlaps_independent_of_bucket_width(spark, sf001, duck, bucket_seconds):
+    from skein.operators.stations import stay_overlaps
+    from skein.sources.tables import read_table
+
+    df = stay_overlaps(read_table(spark, sf001, "station_log"), bucket_seconds)
+    assert assert_same_rows(df, duck, load("station_stay_overlaps")) > 0
