@@ -87,10 +87,11 @@ def test_rate_limit_matches_replay(spark):
     for k, key in enumerate(["10.0.0.1", "10.0.0.2", None]):
         t = 0.0
         for i in range(45):
-            t += [0.5, 1.0, 7.0, 0.0, 30.0][(i + k) % 5]
+            t += [0.5, 1.0, 7.0, 0.0, 30.0, 60.0, 0.2, 75.0][(i + k) % 8]
             rows.append((key, base + dt.timedelta(seconds=t), f"/login?{i % 3}"))
     df = spark.createDataFrame(rows, "client_ip string, ts timestamp, url string")
     got = rate_limit(df, "client_ip", "ts", 10, 60, tiebreak=[F.asc("url")]).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, rate_limit(df, "client_ip", "ts", 10, 60, tiebreak=[F.asc("url")], bucket_seconds=45).collect()))
     expect = {}
     for key in ["10.0.0.1", "10.0.0.2"]:
         reqs = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
