@@ -35,6 +35,20 @@ def parse_plain_time(text: Column) -> Column:
     return F.when(text.rlike(PLAIN_TIME_PATTERN), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
 
 
+def normalize_time(text: Column, fmt: str) -> Column:
+    """Parse a log time column: ``game`` (Chinese with weekday), ``compact`` (yyyyMMddHHmmss),
+    ``plain`` (yyyy-MM-dd HH:mm:ss), ``epoch_ms`` (milliseconds), or any Spark datetime pattern."""
+    if fmt == "game":
+        return parse_game_time(text)
+    if fmt == "compact":
+        return parse_compact_time(text)
+    if fmt == "plain":
+        return parse_plain_time(text)
+    if fmt == "epoch_ms":
+        return F.timestamp_millis(text.try_cast("bigint"))
+    return F.try_to_timestamp(text, F.lit(fmt))
+
+
 def epoch_millis(ts: Column) -> Column:
     """Milliseconds since the epoch of a timestamp."""
     return F.unix_millis(ts.cast("timestamp"))

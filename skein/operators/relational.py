@@ -84,6 +84,19 @@ def _add(c: Column, unit: str, k: Column) -> Column:
     return F.add_months(c.cast("date"), months)
 
 
+def shift_dates(df: DataFrame, col: str, days: int = 0, months: int = 0, prefix: str = "") -> DataFrame:
+    """Calendar shifts of a timestamp column, time of day kept (a month shift clips to the month's
+    last day), with the day's bounds."""
+    t = F.col(col)
+    day = F.date_trunc("day", t)
+    return df.select(
+        "*",
+        day.alias(f"{prefix}day_start"),
+        (day + F.expr("INTERVAL 1 DAY")).alias(f"{prefix}next_day"),
+        (t + F.make_interval(F.lit(0), F.lit(months), F.lit(0), F.lit(days))).alias(f"{prefix}shifted"),
+    )
+
+
 def compare_intervals(df: DataFrame, a_lo: str, a_hi: str, b_lo: str, b_hi: str) -> DataFrame:
     """Relations of two closed intervals per row: ``a`` encloses ``b``, ``a`` contains ``b``'s start,
     they are connected (touching counts), their intersection (null when disjoint) and span."""

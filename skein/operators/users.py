@@ -73,6 +73,17 @@ def daily_kpis(events: DataFrame, lag_days: int = 1) -> DataFrame:
     )
 
 
+def retained_users(events: DataFrame, lag_days: int = 1) -> DataFrame:
+    """Registration rows whose user logs in ``lag_days`` later; the logins side is distinct, so
+    this is a semi join and a registration row is kept once however often the user logs in."""
+    timed = events.where(F.col("event_ts").isNotNull()).withColumn("day", F.to_date("event_ts"))
+    regs = timed.where(F.col("event_type") == REGISTER)
+    logins = timed.where(F.col("event_type") == LOGIN).select(
+        "user_name", F.date_sub("day", lag_days).alias("day")
+    )
+    return regs.join(logins, ["user_name", "day"], "left_semi")
+
+
 def daily_new_users(events: DataFrame) -> DataFrame:
     """Registration rows per day."""
     return daily_kpis(events).select("day", "new_users")

@@ -24,6 +24,13 @@ def spool_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | N
     return reader.load(folder).select(F.col("value").alias("line"))
 
 
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """A stream of ``line`` rows read from a text socket (Spark's socket source, for development)."""
+    return spark.readStream.format("socket").option("host", host).option("port", port).load().select(
+        F.col("value").alias("line")
+    )
+
+
 def record_files(spark: SparkSession, folder: str, schema: StructType | str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of message records from Parquet files dropped into ``folder``."""
