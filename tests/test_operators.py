@@ -56,3 +56,19 @@ def test_synonyms_and_highlight(spark):
     marked = {r.id: r.fragment for r in search.highlight(hits, toks, docs, ["account", "locked"], "id", "text").collect()}
     assert marked[1] == "<em>Account</em> login FAILED, <em>account</em> <em>locked</em>"
     assert marked[2] is None
+
+
+def test_pattern_search_and_cell_versions(spark):
+    toks = spark.createDataFrame([(1, 0, "theme"), (1, 1, "the"), (2, 0, "a.b"), (2, 1, "axb"), (3, 0, "then")], "id long, position int, term string")
+    got = sorted((r.term, r.id) for r in search.search_pattern(toks, "the?", "wildcard").collect())
+    assert got == [("then", 3)]
+    assert sorted(r.term for r in search.search_pattern(toks, "a.b", "wildcard").collect()) == ["a.b"]
+    assert sorted(r.term for r in search.search_pattern(toks, "a.b", "regex").collect()) == ["a.b", "axb"]
+    assert sorted(r.term for r in search.search_pattern(toks, "th(e|en)", "regex").collect()) == ["the", "then"]
+    from skein.plans.store import newest_cells
+
+    cells = spark.createDataFrame([
+        ("r", "info", "q", 1, 1, b"a"), ("r", "info", "q", 3, 2, b"b"), ("r", "info", "q", 3, 3, b"c"), ("r", "tmp", "q", 9, 4, b"d"),
+    ], "row_key string, family string, qualifier string, ts long, seq_id long, value binary")
+    got = [(r.ts, r.seq_id, bytes(r.value)) for r in newest_cells(cells, 2, ["info"]).orderBy(F.desc("seq_id")).collect()]
+    assert got == [(3, 3, b"c"), (3, 2, b"b")]
