@@ -73,6 +73,6 @@ def camel_case(label: Column, upper_first: bool = False) -> Column:
 
 
 def term_list(text: Column, sep: str = ",") -> Column:
-    """Split a separated list, trim each part, drop empty parts; empty array for null."""
-    parts = F.transform(F.split(text, sep), lambda p: F.trim(p))
+    """Split a separated list, trim white space off each part, drop empty parts; empty array for null."""
+    parts = F.transform(F.split(text, sep), lambda p: F.regexp_replace(p, r"^[\s\p{Z}]+|[\s\p{Z}]+\z", ""))
     return F.coalesce(F.filter(parts, lambda p: p != ""), F.array().cast("array<string>"))
