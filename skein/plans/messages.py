@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.times import parse_plain_time
 from skein.operators.joins import attach_total
-from skein.session import fresh_path, publish_latest
+from skein.session import fresh_path
 from skein.sources import files
 from skein.sources.tables import read_table
 from skein.streaming import bursts, records, words

@@ -4,7 +4,6 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from skein.plans.faq import faq_documents, publish_documents
 from skein.sources import corpus, files
