@@ -14,6 +14,7 @@ A null or empty text still holds its end id.  Repeated rows are packed each.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -30,6 +31,8 @@ from skein.llm.text import as_bytes
 REMEMBERED_WORDS = 400_000
 #: An ASCII letter followed by one full stop or comma that ends the word.
 _ENDING = (b".", b",")
+#: Byte-level vocabularies write bytes without a visible Latin-1 character as the characters from U+0100 on.
+_BYTE_SYMBOLS = {byte: 0x100 + n for n, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
 class _WordIds(dict):
@@ -44,9 +47,16 @@ class _WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
 
     def encode(self, word: bytes) -> bytes:
-        return np.array(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, dtype="<u4").tobytes()
+        text = word.decode("utf-8", "replace")
+        if text.isalpha() and max(text) <= "\xff":
+            # Latin letters are one unit to the tokenizer, so the merges alone decide.
+            ids = [token.id for token in self.model.tokenize(text.lower().encode().decode("latin-1").translate(_BYTE_SYMBOLS))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: bytes) -> bytes:
         if len(word) > 2 and word.endswith(_ENDING) and word[-2:-1].isalpha():
