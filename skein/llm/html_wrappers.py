@@ -33,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skein.llm.storage import stored
 from skein.llm.url_rules import url_host
 
 _MARKUP = re.compile(
@@ -276,7 +277,8 @@ def extract_text(pages: DataFrame, html: str = "html", url: str = "url") -> Data
             texts.append("\n".join(text for name, text, _ in text_slots(page or "") if name in kept[wrapper]))
         return pa.array(texts, pa.string())
 
-    wrappers = infer_wrappers(pages, html, url).select(F.col("host").alias("wrapper_host"), "wrapper")
+    # Stored first, so that Spark knows the size and need not shuffle the pages where it is small.
+    wrappers = stored(infer_wrappers(pages, html, url), "wrappers").select(F.col("host").alias("wrapper_host"), "wrapper")
     rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("page"), url_host(F.col(url)).alias("host"))
     found = rows.join(wrappers, F.col("host") == F.col("wrapper_host"), "left").select("page", article(F.col(f"page.{html}"), F.col("wrapper")).alias("text"))
     return found.select("page.*", F.col("text").alias("main_text")) if "main_text" not in pages.columns else found.select("page.*", "text").drop("main_text").withColumnRenamed("text", "main_text")
