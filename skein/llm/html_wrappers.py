@@ -4,14 +4,15 @@ A page is read as a stream of text slots, each named by the block elements it
 lies in.  Pages of one host come from a few templates, so their streams are
 aligned one after another into a wrapper: a regular expression without unions.
 Slots that follow each other again and again become repeated groups, and slots
-that only some pages have become optional.  Along the way the wrapper adds up how
+that only some pages have become optional; text that differs turns a constant into a
+text slot.  Along the way the wrapper adds up how
 much text and how much link text each slot holds over all pages of the host.
 
 The wrapper then tells which slots are the article.  Slots in menus, headers,
 footers, sidebars, notices, adverts, forms and comments never are.  If the
 wrapper has an ``article`` or ``main`` element, its slots are the article;
 otherwise it is the smallest block that holds most of the remaining text, less
-slots that are mostly links.
+slots that are mostly links or say the same on every page.
 
 Wrappers are merged within tasks first and then in two steps per host, so a host
 with very many pages costs one task no more than a few hundred wrappers.
@@ -23,6 +24,7 @@ from __future__ import annotations
 
 import json
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -125,11 +127,15 @@ def text_slots(html: str) -> list[tuple[str, str, int]]:
 
 @dataclass(slots=True)
 class Item:
-    """One slot, or a group of slots, of a wrapper."""
+    """One slot, or a group of slots, of a wrapper; ``constant`` is the checksum of its text as long as that never differs."""
 
     slots: tuple[str, ...]
     repeated: bool = False
     optional: bool = False
+    constant: int | None = None
+
+    def joined(self, other: Item) -> Item:
+        return Item(self.slots, self.repeated or other.repeated, self.optional or other.optional, self.constant if self.constant == other.constant else None)
 
 
 @dataclass
@@ -141,12 +147,12 @@ class Wrapper:
     links: Counter = field(default_factory=Counter)
 
     def dump(self) -> str:
-        return json.dumps([[[item.slots, item.repeated, item.optional] for item in self.items], self.text, self.links])
+        return json.dumps([[[item.slots, item.repeated, item.optional, item.constant] for item in self.items], self.text, self.links])
 
     @staticmethod
     def load(data: str) -> Wrapper:
         items, text, links = json.loads(data)
-        return Wrapper([Item(tuple(slots), repeated, optional) for slots, repeated, optional in items], Counter(text), Counter(links))
+        return Wrapper([Item(tuple(slots), *state) for slots, *state in items], Counter(text), Counter(links))
 
     def expression(self) -> str:
         """The wrapper as text, such as ``/body/h1 (/body/p)+ (/body/ul/li)?``."""
@@ -164,7 +170,7 @@ def fold(items: list[Item], widest: int = 6) -> list[Item]:
                 again = out[-width:]
                 del out[-width:]
                 if width == 1:
-                    out[-1] = Item(item.slots, True, out[-1].optional and again[0].optional)
+                    out[-1] = Item(item.slots, True, out[-1].optional and item.optional, item.constant if item.constant == out[-1].constant else None)
                 else:
                     group = tuple(slot for i in again for slot in i.slots)
                     out[-width:] = [Item(group, True, all(i.optional for i in again))]
@@ -194,16 +200,16 @@ def _grouped(items: list[Item], groups: list[tuple[str, ...]]) -> list[Item]:
 def merge(one: Wrapper, other: Wrapper) -> Wrapper:
     """Align two wrappers: what both have stays, what one lacks becomes optional."""
     text, links = one.text + other.text, one.links + other.links
-    if one.items == other.items:
-        return Wrapper(one.items, text, links)
+    if [i.slots for i in one.items] == [i.slots for i in other.items]:
+        return Wrapper([x.joined(y) for x, y in zip(one.items, other.items, strict=True)], text, links)
     left = _grouped(one.items, [i.slots for i in other.items if len(i.slots) > 1])
     right = _grouped(other.items, [i.slots for i in one.items if len(i.slots) > 1])
     items: list[Item] = []
     for what, a, b, c, d in SequenceMatcher(None, [i.slots for i in left], [i.slots for i in right], autojunk=False).get_opcodes():
         if what == "equal":
-            items += [Item(x.slots, x.repeated or y.repeated, x.optional or y.optional) for x, y in zip(left[a:b], right[c:d], strict=True)]
+            items += [x.joined(y) for x, y in zip(left[a:b], right[c:d], strict=True)]
         else:
-            items += [Item(x.slots, x.repeated, True) for x in left[a:b] + right[c:d]]
+            items += [Item(x.slots, x.repeated, True, x.constant) for x in left[a:b] + right[c:d]]
     return Wrapper(fold(items), text, links)
 
 
@@ -213,7 +219,7 @@ def page_wrapper(slots: list[tuple[str, str, int]]) -> Wrapper:
     for name, value, linked in slots:
         text[name] += len(value)
         links[name] += linked
-    return Wrapper(fold([Item((name,)) for name, _, _ in slots]), text, links)
+    return Wrapper(fold([Item((name,), constant=zlib.crc32(value.encode("utf-8", "replace"))) for name, value, _ in slots]), text, links)
 
 
 def article_slots(wrapper: Wrapper) -> set[str]:
@@ -222,6 +228,8 @@ def article_slots(wrapper: Wrapper) -> set[str]:
     if marked := {name for name in names if re.search(r"/(?:article|main)\b", name)}:
         return marked
     wordy = {name for name in names if 2 * wrapper.links[name] <= wrapper.text[name]}
+    varying = {name for item in wrapper.items if item.constant is None for name in item.slots}
+    wordy = wordy & varying or wordy
     total, block = sum(wrapper.text[name] for name in wordy), ""
     while True:
         below = Counter()
