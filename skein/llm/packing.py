@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from skein.llm.text import as_bytes
 
 #: Distinct words whose ids one Python worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
+_TEXTS_AT_ONCE = 512
 #: An ASCII letter followed by one full stop or comma that ends the word.
 _ENDING = (b".", b",")
 #: Byte-level vocabularies write bytes without a visible Latin-1 character as the characters from U+0100 on.
@@ -91,7 +92,7 @@ def token_pieces(docs: DataFrame, text: str = "text", key: str = "doc_id", token
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = _word_ids(tokenizer or default_tokenizer()).of
-        for batch in batches:
+        for batch in (whole.slice(at, _TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, _TEXTS_AT_ONCE)):
             rows, starts, lengths, sums, totals, pieces = [], [], [], [], [], []
             for i, data in enumerate(as_bytes(batch.column(1))):
                 ids = memoryview(ids_of(data) + end)
@@ -104,11 +105,12 @@ def token_pieces(docs: DataFrame, text: str = "text", key: str = "doc_id", token
                     sums.append(zlib.crc32(piece))
                     totals.append(total)
                     if with_ids:
-                        pieces.append(np.frombuffer(piece, "<i4"))
+                        pieces.append(piece)
             columns = [batch.column(0).take(pa.array(rows, pa.int64())), *(pa.array(x, pa.int64()) for x in (starts, lengths, sums, totals))]
             names = [key, "start", "length", "ids_crc32", "doc_tokens"]
             if with_ids:
-                columns.append(pa.array(pieces, pa.list_(pa.int32())))
+                offsets = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
+                columns.append(pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(pieces), "<i4"))))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(columns, names)
 
@@ -152,7 +154,7 @@ def pack(pieces: DataFrame, groups: int, capacity: int = 2048, length: str = "le
     return pieces.mapInArrow(deal, f"{own}, sequence_id long").groupBy("sequence_id").applyInArrow(fill, f"{own}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, text: str = "text", key: str = "doc_id", tokenizer: str | None = None, capacity: int = 2048, end_id: int = 1, group_documents: int = 8192, with_ids: bool = False) -> DataFrame:
+def pack_documents(docs: DataFrame, text: str = "text", key: str = "doc_id", tokenizer: str | None = None, capacity: int = 2048, end_id: int = 1, group_documents: int = 4096, with_ids: bool = False) -> DataFrame:
     """Tokenize and pack ``docs``: one row per piece with its sequence and offset."""
     groups = max(1, -(-docs.count() // group_documents))
     return pack(token_pieces(docs, text, key, tokenizer, capacity, end_id, with_ids), groups, capacity)

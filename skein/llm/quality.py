@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from skein.llm.text import as_bytes, word_characters
 
 SYMBOLS = b"#*$%&|<>"
+#: Distinct words held while counting, before those too long to become common words are let go.
+_WORDS_AT_ONCE = 50_000
 
 #: Character classes as byte sets; other bytes (UTF-8 continuations) are not counted.
 CHARACTER_CLASSES = {
@@ -77,18 +79,26 @@ class LanguageReferences:
 
 
 def _count_batches(max_bytes: int):
+    def short(counts: Counter) -> Counter:
+        return Counter({word: n for word, n in counts.items() if len(word) <= max_bytes})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words: dict[str, Counter] = {}
+            totals: Counter = Counter()
             rows = []
             for lang, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)), strict=True):
-                words.setdefault(lang, Counter()).update(text.translate(_TO_WORDS).split())
+                found = text.translate(_TO_WORDS).split()
+                totals[lang] += len(found)
+                words.setdefault(lang, Counter()).update(found)
+                if len(words[lang]) > _WORDS_AT_ONCE:
+                    words[lang] = short(words[lang])
                 classes = np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ _CLASS_OF_BYTE
                 if total := classes.sum():
                     rows += [(lang, "class", name.encode(), None, share) for name, share in zip(CHARACTER_CLASSES, classes / total, strict=True)]
             for lang, counts in words.items():
-                rows += [(lang, "word", word, n, None) for word, n in counts.items() if len(word) <= max_bytes]
-                rows.append((lang, "total", b"", counts.total(), None))
+                rows += [(lang, "word", word, n, None) for word, n in short(counts).items()]
+                rows.append((lang, "total", b"", totals[lang], None))
             types = (pa.string(), pa.string(), pa.binary(), pa.int64(), pa.float64())
             columns = list(zip(*rows, strict=True)) or [()] * len(types)
             yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(columns, types, strict=True)], ["lang", "kind", "item", "n", "share"])

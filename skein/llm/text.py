@@ -7,15 +7,19 @@ cuts at exactly the six ASCII white-space characters, so it yields the words
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 
 WHITE = b" \t\n\x0b\x0c\r"
 CONTINUATION = bytes(range(0x80, 0xC0))
 
 
-def as_bytes(column: pa.Array) -> list[bytes]:
-    """The texts of a string column as UTF-8 bytes; a null text is empty."""
-    return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
+def as_bytes(column: pa.Array, at_once: int = 256) -> Iterator[bytes]:
+    """The texts of a string column as UTF-8 bytes, few at a time; a null text is empty."""
+    for start in range(0, len(column), at_once):
+        for value in column.slice(start, at_once).cast(pa.binary()).to_pylist():
+            yield value or b""
 
 
 def code_points(text: bytes) -> int:
