@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# scheme "://" host; the host stops at the first '/', '?', '#', ':' or '@'
-HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#:@\s]+)"
+# scheme "://" optional user info and "@", then the host, which stops at the first '/', '?', '#' or ':'
+HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@\s]*@)?([^/?#:@\s]+)"
 
 # exactly four dot-separated groups of one to three ASCII digits, nothing else
 IPV4_PATTERN = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})\z"
@@ -18,8 +18,8 @@ def url_host(url: Column) -> Column:
 
 
 def url_path(url: Column) -> Column:
-    """The URL without its query string or fragment."""
-    return F.regexp_replace(url, r"[?#].*\z", "")
+    """The URL before its query string."""
+    return F.substring_index(url, "?", 1)
 
 
 def ip_number(ip: Column) -> Column:

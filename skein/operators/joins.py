@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcasting, enrichment, whole-side pairs, semi and anti joins."""
+"""Join helpers: enrichment, whole-side pairs, semi and anti joins."""
 
 from __future__ import annotations
 
@@ -8,21 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcasting when it holds at most ``max_rows`` rows.
-
-    The count is taken on the (small, dimension-side) frame itself, so the hint
-    is only given to data whose size has actually been checked; a larger frame
-    is returned unchanged and Spark shuffles both sides instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def enrich(facts: DataFrame, dim: DataFrame, on: str | Sequence[str], max_broadcast_rows: int | None = None) -> DataFrame:
+def enrich(facts: DataFrame, dim: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Inner equi-join of facts with a dimension; facts without a match drop out."""
-    if max_broadcast_rows is not None:
-        dim = broadcast_if_small(dim, max_broadcast_rows)
     return facts.join(dim, on, "inner")
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from skein.session import cut_lineage
+
 MAX_WINDOW = 10_000  # deepest row a page request may reach (start + size)
 
 
@@ -30,7 +32,8 @@ def global_positions(df: DataFrame, order: Sequence[Column | str], name: str = "
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _cols(order)
-    ranged = (
+    # Stored before it is read twice: a second sort could draw other range bounds.
+    ranged = cut_lineage(
         df.repartitionByRange(n, *cols)
         .sortWithinPartitions(*cols)
         .withColumn("_rid", F.monotonically_increasing_id())

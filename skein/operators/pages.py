@@ -22,7 +22,7 @@ def extract_pages(pages: DataFrame, html: str = "html", url: str = "url", id_col
     entities are decoded, white space collapsed and the text trimmed.  A page without a title
     gets an empty one."""
     h = F.col(html)
-    title = F.trim(F.regexp_extract(h, r"(?is)<title[^>]*>(.*?)</title\s*>", 1))
+    title = F.regexp_replace(F.regexp_extract(h, r"(?is)<title[^>]*>(.*?)</title\s*>", 1), r"^[\s\p{Z}]+|[\s\p{Z}]+\z", "")
     body = F.regexp_replace(h, r"(?is)<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>|<!--.*?-->", "")
     body = F.regexp_replace(body, r"(?s)<[^>]*>", "")
     body = decode_entities(body)

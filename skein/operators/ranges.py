@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.operators.joins import broadcast_if_small
 
 
 def bucket_ranges(ranges: DataFrame, lo: str = "lo", hi: str = "hi", bits: int = 16) -> DataFrame:
@@ -23,15 +22,14 @@ def bucket_ranges(ranges: DataFrame, lo: str = "lo", hi: str = "hi", bits: int =
 
 
 def range_lookup(facts: DataFrame, ranges: DataFrame, value: str, lo: str = "lo", hi: str = "hi",
-                 bits: int = 16, how: str = "left", max_broadcast_rows: int = 2_000_000) -> DataFrame:
+                 bits: int = 16, how: str = "left") -> DataFrame:
     """Attach to each fact the columns of the range containing ``facts[value]``.
 
     Ranges must be disjoint (each value matches at most one).  With ``how='left'``
     a value in no range, or a null value, keeps its row with null range columns.
-    The bucketed ranges are broadcast only after their row count is checked;
-    beyond that they are shuffled and joined like any other table.
+    Spark broadcasts the bucketed ranges where their size allows it.
     """
-    buckets = broadcast_if_small(bucket_ranges(ranges, lo, hi, bits), max_broadcast_rows)
+    buckets = bucket_ranges(ranges, lo, hi, bits)
     keyed = facts.withColumn("_bucket", F.shiftright(F.col(value), bits))
     cond = (keyed["_bucket"] == buckets["_bucket"]) & keyed[value].between(buckets[lo], buckets[hi])
     joined = keyed.join(buckets, cond, how)

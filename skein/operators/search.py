@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from skein.functions.text import tokens
-from skein.operators.joins import attach_total, broadcast_if_small
+from skein.operators.joins import attach_total
 from skein.operators.logs import top_per_group
 
 K1 = 1.2
@@ -75,7 +75,7 @@ def query_terms(spark: SparkSession, text: str) -> DataFrame:
 
 
 def term_hits(docs: DataFrame, id_col: str, fields: Sequence[str], terms: DataFrame,
-              query_key: Sequence[str] = (), max_broadcast_terms: int = 1_000_000) -> DataFrame:
+              query_key: Sequence[str] = ()) -> DataFrame:
     """``(field, id, term, tf, dl, df)`` for query terms present in documents, plus ``n_docs``, ``avgdl``.
 
     Tokens are exploded and filtered against the query terms inside the scan's
@@ -87,7 +87,7 @@ def term_hits(docs: DataFrame, id_col: str, fields: Sequence[str], terms: DataFr
     qt = terms.select(*query_key, "term").distinct()
     # the vocabulary of the queries: broadcast only after its size is checked (a table of
     # queries can have a vocabulary as large as the documents')
-    vocab = broadcast_if_small(qt.select("term").distinct(), max_broadcast_terms)
+    vocab = qt.select("term").distinct()
     matched = exploded.join(vocab, "term", "left_semi")
     tf = matched.groupBy("field", "term", "id").agg(F.count(F.lit(1)).alias("tf"), F.first("dl").alias("dl"))
     df = tf.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))

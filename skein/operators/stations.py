@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from skein.functions.times import parse_compact_time
-from skein.operators.joins import broadcast_if_small
 from skein.operators.logs import top_per_group
 
 
@@ -56,9 +55,9 @@ def dwell_time(log: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
     )
 
 
-def top_stations(log: DataFrame, stations: DataFrame, n: int = 2, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def top_stations(log: DataFrame, stations: DataFrame, n: int = 2) -> DataFrame:
     """Each phone's ``n`` longest-stay known stations with coordinates (joined before ranking)."""
-    dims = broadcast_if_small(stations.dropDuplicates(["station_id"]).select("station_id", "lon", "lat"), max_broadcast_rows)
+    dims = stations.dropDuplicates(["station_id"]).select("station_id", "lon", "lat")
     known = dwell_time(log).join(dims, "station_id", "inner")
     ranked = top_per_group(known, "phone", [F.desc("dwell_seconds"), F.asc("station_id")], n)
     return ranked.select("phone", "station_id", "dwell_seconds", "lon", "lat", "rank")

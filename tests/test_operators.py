@@ -18,7 +18,7 @@ def test_range_lookup_left_keeps_unmatched(spark):
 def test_enrich_pairs_and_groups(spark):
     facts = spark.createDataFrame([(1, "x"), (2, "y"), (3, "z")], "k int, v string")
     dim = spark.createDataFrame([(1, "one"), (3, "three")], "k int, name string")
-    assert sorted(r.name for r in joins.enrich(facts, dim, "k", max_broadcast_rows=10).collect()) == ["one", "three"]
+    assert sorted(r.name for r in joins.enrich(facts, dim, "k").collect()) == ["one", "three"]
     pairs = joins.join_pairs(facts, dim.withColumnRenamed("k", "key"), left_key="k", right_key="key")
     assert sorted((r.left.v, r.right.name) for r in pairs.collect()) == [("x", "one"), ("z", "three")]
     df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", None), ("b", 5.0)], "g string, x double")
