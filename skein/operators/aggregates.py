@@ -32,8 +32,13 @@ def totals(df: DataFrame, col: str) -> DataFrame:
 
 
 def partition_totals(df: DataFrame, col: str) -> DataFrame:
-    """One sum of ``col`` per physical input partition."""
-    return df.groupBy(F.spark_partition_id().alias("partition")).agg(F.sum(col).alias("sum"))
+    """Row count and sum of ``col`` per physical input partition, with the sum of the whole table as the check.
+
+    Nulls add nothing; a partition without any value has the sum 0.
+    """
+    total = F.coalesce(F.sum(col), F.lit(0))
+    parts = df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"), total.alias("sum"))
+    return parts.withColumn("grand_total", df.select(total).scalar())
 
 
 def extended_stats(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:

@@ -143,3 +143,15 @@ def list_tables(spark: SparkSession) -> DataFrame:
 def describe(spark: SparkSession, table: str) -> DataFrame:
     """Column names and types of a table or view."""
     return spark.sql(f"DESCRIBE TABLE {table}")
+
+
+def view_catalog(spark: SparkSession, **tables: DataFrame) -> DataFrame:
+    """Register frames as SQL views under their keyword names and describe them: a row per view and
+    column with its place, name, type and the view's row count (counted by SQL over the view)."""
+    counts = [f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}" for name in tables]
+    columns = [
+        (name, position, field.name, field.dataType.simpleString())
+        for name, df in tables.items() for position, field in enumerate(df.schema.fields, start=1)
+    ]
+    described = spark.createDataFrame(columns, "view_name string, position int, column_name string, data_type string")
+    return described.join(query_table(spark, " UNION ALL ".join(counts), **tables), "view_name")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from skein.functions.times import parse_compact_time
+from skein.operators.intervals import paired_events
 from skein.operators.logs import top_per_group
 
 
@@ -22,29 +23,8 @@ def clean_connections(log: DataFrame) -> DataFrame:
 
 def stays(log: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
     """One row per stay: a connect paired with the next event of the same phone and station, when
-    that event is a disconnect.  Unpaired events give nothing.
-
-    The next event is found in two levels so that a phone and station with a
-    very long history is split across tasks: inside each (phone, station,
-    time bucket) a ``lead`` finds the next event; the last event of a bucket
-    takes the first event of the following non-empty bucket, found by a
-    window over the per-bucket summaries (one row per bucket).
-    """
-    ev = clean_connections(log).withColumn("_b", F.floor(F.unix_seconds("t") / F.lit(bucket_seconds)))
-    keys = ["phone", "station_id"]
-    w = Window.partitionBy(*keys, "_b").orderBy("t", F.desc("connected"))
-    local = ev.withColumn("next_connected", F.lead("connected").over(w)).withColumn("next_t", F.lead("t").over(w))
-    first = F.min_by(F.struct("t", "connected"), F.struct(F.col("t"), (-F.col("connected")).alias("_c")))
-    heads = ev.groupBy(*keys, "_b").agg(first.alias("_first"))
-    heads = heads.withColumn("_next_first", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_b")))
-    tails = local.where(F.col("next_t").isNull() & (F.col("connected") == 1)).drop("next_connected", "next_t")
-    fixed = tails.join(heads.select(*keys, "_b", "_next_first"), [*keys, "_b"]).select(
-        *keys, "_b", "t", "connected",
-        F.col("_next_first.connected").alias("next_connected"), F.col("_next_first.t").alias("next_t"),
-    )
-    paired = local.where(F.col("next_t").isNotNull()).unionByName(fixed)
-    paired = paired.where((F.col("connected") == 1) & (F.col("next_connected") == 0))
-    return paired.select("phone", "station_id", F.col("t").alias("start"), F.col("next_t").alias("end"))
+    that event is a disconnect.  Unpaired events give nothing."""
+    return paired_events(clean_connections(log), ["phone", "station_id"], "connected", True, bucket_seconds)
 
 
 def dwell_time(log: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:

@@ -116,34 +116,22 @@ def moving_average(buckets: DataFrame, t: str, metric: str, window: int = 5,
     return buckets.withColumn(name, F.avg(metric).over(w))
 
 
-def holt_winters_forecast(buckets: DataFrame, t: str, metric: str, window: int = 30, period: int = 7,
-                          alpha: float = 0.5, beta: float = 0.5, gamma: float = 0.5,
-                          series: Sequence[str] = (), pad: float = 1e-10, name: str = "forecast") -> DataFrame:
-    """Multiplicative Holt-Winters one-step forecast from the ``window`` buckets before each bucket.
-
-    Null values count as 0; every value is padded by ``pad``.  With trailing
-    values ``x0..x(n-1)``, nothing is forecast when ``n < 2 * period``.  Level
-    starts at the first season's mean, trend at the difference of the first two
-    season means divided by the period, seasonal indices at ``x_i / level``;
-    each later value updates level, trend and its seasonal index, and the
-    forecast is ``(level + trend) * s[n - period]``.
-
-    The trailing values are gathered per row with a bounded window frame and
-    folded with ``aggregate`` on the JVM.
+def holt_winters(x: Column, period: int = 7, alpha: float = 0.5, beta: float = 0.5, gamma: float = 0.5,
+                 steps: int = 1) -> Column:
+    """Multiplicative Holt-Winters forecasts of the next ``steps`` values after the array ``x``, as an array.
+
+    Null when ``x`` has fewer than ``2 * period`` values.  Level starts at the
+    first season's mean, trend at the difference of the first two season means
+    divided by the period, seasonal indices at ``x_i / level``; each later value
+    updates level, trend and its seasonal index.  Step ``h`` is
+    ``(level + h * trend)`` times the latest index of its place in the season.
     """
-    p = period
-    value = (F.coalesce(F.col(metric).cast("double"), F.lit(0.0)) + F.lit(pad)).alias("value")
-    frame = Window.partitionBy(*series).orderBy(t).rowsBetween(-window, -1)
-    base = buckets.select(*series, t, value)
-    with_x = base.withColumn("_x", F.collect_list("value").over(frame))
-    x = F.col("_x")
-    n = F.size(x)
+    p, n = period, F.size(x)
     level0 = F.aggregate(F.slice(x, 1, p), F.lit(0.0), lambda a, v: a + v) / F.lit(p)
     season2 = F.aggregate(F.slice(x, p + 1, p), F.lit(0.0), lambda a, v: a + v) / F.lit(p)
     trend0 = (season2 - level0) / F.lit(p)
     seas0 = F.transform(F.slice(x, 1, p), lambda v: v / level0)
     init = F.struct(level0.alias("L"), trend0.alias("T"), seas0.alias("S"))
-    rest = F.slice(x, p + 1, window)
 
     def step(acc, xi):
         s_old = F.element_at(acc["S"], F.size(acc["S"]) - F.lit(p - 1))
@@ -152,6 +140,46 @@ def holt_winters_forecast(buckets: DataFrame, t: str, metric: str, window: int =
         new_s = F.lit(gamma) * xi / new_l + F.lit(1 - gamma) * s_old
         return F.struct(new_l.alias("L"), new_t.alias("T"), F.concat(acc["S"], F.array(new_s)).alias("S"))
 
-    state = F.aggregate(rest, init, step)
-    forecast = (state["L"] + state["T"]) * F.element_at(state["S"], n - F.lit(p) + 1)
-    return with_x.withColumn(name, F.when(n >= 2 * p, forecast)).drop("_x")
+    def ahead(state):
+        return F.array(*[
+            (state["L"] + F.lit(h) * state["T"]) * F.element_at(state["S"], n - F.lit(p - 1 - (h - 1) % p))
+            for h in range(1, steps + 1)
+        ])
+
+    return F.when(n >= 2 * p, F.aggregate(F.slice(x, F.lit(p + 1), n), init, step, ahead))
+
+
+def holt_winters_forecast(buckets: DataFrame, t: str, metric: str, window: int = 30, period: int = 7,
+                          alpha: float = 0.5, beta: float = 0.5, gamma: float = 0.5,
+                          series: Sequence[str] = (), pad: float = 1e-10, name: str = "forecast") -> DataFrame:
+    """Holt-Winters forecast of each bucket from the up to ``window`` buckets before it.
+
+    Null values count as 0; every value is padded by ``pad``.  The trailing
+    values are gathered per row with a bounded window frame and folded on the JVM.
+    """
+    value = (F.coalesce(F.col(metric).cast("double"), F.lit(0.0)) + F.lit(pad)).alias("value")
+    frame = Window.partitionBy(*series).orderBy(t).rowsBetween(-window, -1)
+    with_x = buckets.select(*series, t, value).withColumn("_x", F.collect_list("value").over(frame))
+    return with_x.withColumn(name, holt_winters(F.col("_x"), period, alpha, beta, gamma)[0]).drop("_x")
+
+
+def daily_forecast(events: DataFrame, ts: str, series: str, steps: int = 2, window: int = 30, period: int = 7,
+                   pad: float = 1e-10) -> DataFrame:
+    """Forecast each series' row count for the ``steps`` days after the last day of ``events``.
+
+    A series has a value for every UTC day from the first to the last of all
+    events, 0 on days without any; its last ``window`` values are used.  Events
+    without a series only widen the span.  Each series is one short array, so
+    any number of series is forecast in parallel.
+    """
+    first, last = (events.select(F.to_date(end(ts))).scalar() for end in (F.min, F.max))
+    counts = events.where(F.col(series).isNotNull()).groupBy(series, F.to_date(ts).alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    recent = F.when(F.col("day") > F.date_sub("last", window), F.struct("day", "n"))
+    by_day = counts.withColumn("last", last).groupBy(series).agg(F.map_from_entries(F.collect_list(recent)).alias("counts"))
+    spans = by_day.withColumn("last", last).withColumn("start", F.greatest(first, F.date_sub("last", window - 1)))
+    value = F.transform(F.sequence("start", "last"),
+                        lambda day: F.coalesce(F.element_at("counts", day), F.lit(0)).cast("double") + F.lit(pad))
+    ahead = spans.select(series, "last", value.alias("x")).select(series, "last", holt_winters(F.col("x"), period, steps=steps).alias("ahead"))
+    step = F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("step")
+    return ahead.select(series, "last", "ahead", step).select(
+        series, F.date_add("last", F.col("step")).alias("day"), F.get("ahead", F.col("step") - 1).alias("forecast"))

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.functions.times import parse_game_time
+from skein.operators.intervals import paired_events, share_by_day
 from skein.operators.ordering import global_positions
 
 REGISTER = "1"
 LOGIN = "2"
+LOGOUT = "3"
 
 
 def validate_game_log(log: DataFrame) -> DataFrame:
@@ -134,3 +136,18 @@ def activity_periods(events: DataFrame, step_days: int = 7, user: str = "user_na
         "first_day",
     )
     return starts.select(user, F.date_add("first_day", F.col("k") * step_days).alias("period_start"), "periods")
+
+
+def daily_online(log: DataFrame) -> DataFrame:
+    """Seconds online and number of stays per player and UTC day.
+
+    A login whose next login or logout, on any server, is a logout gives a
+    stay; a stay over midnight is shared out between its days.
+    """
+    events = log.where(F.col("event_type").isin(LOGIN, LOGOUT)).select(
+        F.struct("user_name").alias("player"),  # a struct, so that joins keep events without a name together
+        (F.col("event_type") == LOGIN).cast("int").alias("login"), parse_game_time(F.col("event_time")).alias("t"),
+    )
+    online = paired_events(events.where(F.col("t").isNotNull()).distinct(), ["player"], "login", opening_first=False)
+    return share_by_day(online).groupBy(F.col("player.user_name").alias("user_name"), "day").agg(
+        F.sum("seconds").alias("online_seconds"), F.count(F.lit(1)).alias("stays"))

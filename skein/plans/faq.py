@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from skein.functions import text as tx
 from skein.operators import aggregates, changes, search, similarity
 from skein.operators import text as textops
-from skein.operators.joins import attach_total
+from skein.operators.joins import attach_total, join_pairs
 from skein.operators.ordering import global_positions
 from skein.session import fresh_path, publish_latest
+from skein.sources.jdbc import read_jdbc_query
 from skein.sources.tables import read_table
 
 CHANGE_FIELDS = ["ask", "answer", "classify_name", "state"]
@@ -309,3 +310,45 @@ def faq_ask_edit_similarity(spark: SparkSession, data_dir: str, min_sim: float =
 def faq_char_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of character counts of each question and its plain answer."""
     return similarity.char_correlation(faq(spark, data_dir), "id", "ask", "pure_text_answer")
+
+
+# ---------------------------------------------------------------- review and store reports
+
+def faq_change_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change beside the entry it targets as it stands in ``faq``, both records whole."""
+    pairs = join_pairs(faq_changes(spark, data_dir), faq(spark, data_dir), left_key="id", right_key="id",
+                       left_name="change", right_name="entry")
+    return pairs.select(F.col("change.change_id").alias("change_id"), "change", "entry")
+
+
+# Run by the relational store.  SQL stores ignore trailing spaces when they compare texts, so each text
+# gets a closing mark first; the cast allows grouping where texts are stored as large objects.
+STORE_SUMMARY_SQL = """
+SELECT category AS "category", COUNT(*) AS "entries", SUM(live) AS "live", MAX(updated) AS "last_update"
+FROM (
+  SELECT CAST("classify_name" || '|' AS VARCHAR(32672)) AS category, "update_time" AS updated,
+         CASE WHEN CAST("state" || '|' AS VARCHAR(32672)) = '1|' THEN 1 ELSE 0 END AS live
+  FROM FAQ
+) marked
+GROUP BY category
+"""
+
+
+def faq_store_summary(spark: SparkSession, url: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """Entries, live entries and latest update per category of the store's table ``FAQ``; only the summary leaves the store."""
+    summary = read_jdbc_query(spark, url, STORE_SUMMARY_SQL, properties)
+    return summary.select(
+        F.expr("left(category, length(category) - 1)").alias("classify_name"), F.col("entries").cast("bigint"),
+        F.col("live").cast("bigint"), "last_update")
+
+
+# wordings that mean the same to someone who searches the questions
+DEFAULT_WORDINGS = [["银行卡", "u盾"], ["充值", "提现"], ["登录", "注册"]]
+
+
+def faq_search_synonyms(spark: SparkSession, data_dir: str, text: str = "银行卡",
+                        groups: Sequence[Sequence[str]] = tuple(DEFAULT_WORDINGS)) -> DataFrame:
+    """Questions that hold a search text or any equal wording of it, and which wordings they hold."""
+    found = textops.wordings_found(F.col("ask"), text, groups)
+    hits = faq(spark, data_dir).select("id", "ask", found.alias("found"), textops.holds_wording(F.col("ask"), text).alias("literal"))
+    return hits.where(F.size("found") > 0)

@@ -124,3 +124,8 @@ def game_log_day_except(spark: SparkSession, data_dir: str, day_a: str = DAY_A,
     """Actions of the first day beyond those repeated the next day, max(m - n, 0) times."""
     a, b = _day_actions(spark, data_dir, day_a), _day_actions(spark, data_dir, day_b)
     return sets.except_all_counts(a, b, ACTION_KEY)
+
+
+def player_daily_online(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds each player was online per UTC day, from paired logins and logouts."""
+    return users.daily_online(game_log(spark, data_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.web import ip_number, url_host, url_path
 from skein.operators import aggregates, logs, ordering, timeseries
-from skein.operators.rate_limit import rate_limit
+from skein.operators.rate_limit import gap_sessions, rate_limit
 from skein.session import fresh_path, output_path
 from skein.sources import files, messages
 from skein.sources.tables import read_table
@@ -294,3 +294,27 @@ def access_log_sql_report(spark: SparkSession, data_dir: str, sql: str = METHOD_
     from skein.operators.relational import query_table
 
     return query_table(spark, sql, access_log=access_log(spark, data_dir))
+
+
+def access_log_partition_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and bytes per input partition of the log, with the log's total bytes as the check."""
+    return aggregates.partition_totals(access_log(spark, data_dir), "bytes").select(
+        F.col("partition").alias("partition_id"), F.col("rows").alias("requests"), F.col("sum").alias("bytes_sum"), "grand_total")
+
+
+def host_traffic_forecast(spark: SparkSession, data_dir: str, days: int = 2) -> DataFrame:
+    """Holt-Winters forecast of each host's daily requests for the days after the end of the log."""
+    log = access_log(spark, data_dir).select("ts", F.lower(url_host(F.col("url"))).alias("host"))
+    return timeseries.daily_forecast(log, "ts", "host", days)
+
+
+def visitor_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Visits of each client address, parted where no request came for more than ``gap_seconds``."""
+    log = access_log(spark, data_dir).where(F.col("client_ip").isNotNull())
+    rows = log.select("client_ip", "ts", "url", F.unix_micros("ts").alias("_t"))
+    # a request exactly one gap later still belongs to the visit
+    visits = gap_sessions(rows, "client_ip", "_t", [F.col("_t")], gap_seconds * 1_000_000 + 1, 86_400 * 1_000_000)
+    return visits.groupBy("client_ip", "_session").agg(
+        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
+        F.count(F.lit(1)).alias("requests"), F.count_distinct("url").alias("pages"),
+    ).drop("_session")
