@@ -180,14 +180,18 @@ def apply_changes(table: DataFrame, changes: DataFrame, key: str, seq: str, fiel
                   snapshot_only: Sequence[str] = (), bucket_width: int = 1 << 20) -> DataFrame:
     """The snapshot after all changes: one row per key alive at the end, with its version.
 
-    Read from the state at the end of each key's last bucket, so no key's
-    whole history is ever sorted in one task.
+    Only records that the log names are replayed; the others pass through at
+    version 1.  Read from the state at the end of each key's last bucket, so no
+    key's whole history is ever sorted in one task.
     """
-    _, buckets = _levels(table, changes, key, seq, fields, snapshot_only, bucket_width)
+    cols = list(fields) + list(snapshot_only)
+    named = changes.select(key).distinct()
+    untouched = table.join(named, key, "left_anti").select(key, *cols, F.lit(1).cast("bigint").alias("version"))
+    _, buckets = _levels(table.join(named, key, "left_semi"), changes, key, seq, fields, snapshot_only, bucket_width)
     last = buckets.withColumn("_r", F.row_number().over(Window.partitionBy(key).orderBy(F.desc("_bucket"))))
     alive = last.where((F.col("_r") == 1) & F.col("present_end"))
-    return alive.select(key, *[F.col(f"{c}_end").alias(c) for c in list(fields) + list(snapshot_only)],
-                        F.col("version_end").alias("version"))
+    replayed = alive.select(key, *[F.col(f"{c}_end").alias(c) for c in cols], F.col("version_end").alias("version"))
+    return untouched.unionByName(replayed)
 
 
 def change_status(table: DataFrame, changes: DataFrame, key: str, seq: str, fields: Sequence[str]) -> DataFrame:

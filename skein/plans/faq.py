@@ -132,11 +132,10 @@ def publish_documents(docs: DataFrame, path: str) -> DataFrame:
 
 
 def faq_republish(spark: SparkSession, data_dir: str, alias: str = "faq_documents") -> DataFrame:
-    """Rebuild the documents under a new versioned location, then point the alias view at it."""
+    """Rebuild the documents as a new versioned table, then point the alias view at it."""
     path = fresh_path(spark, "faq_documents")
     faq_documents(faq(spark, data_dir)).write.mode("errorifexists").parquet(path)
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW {alias} AS SELECT * FROM parquet.`{path}`")
-    return spark.table(alias).select("doc_id", "source", "version")
+    return publish_latest(spark, alias, path).select("doc_id", "source", "version")
 
 
 def faq_multi_get(spark: SparkSession, data_dir: str) -> DataFrame:

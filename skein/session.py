@@ -72,13 +72,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder under the shared checkpoint folder where jobs keep their outputs."""
-    override = spark.conf.get("skein.output.dir", None)
-    if override:
-        return override.rstrip("/")
-    base = checkpoint_dir(spark).rstrip("/")
-    # a context checkpoint dir is <configured>/<uuid>; keep outputs beside it
-    return f"{base}/{_OUTPUT_SUBDIR}"
+    """Folder where jobs keep their outputs from one session to the next: ``skein.output.dir``, or one
+    below the cluster's shared folder."""
+    chosen = spark.conf.get("skein.output.dir", None)
+    if chosen:
+        return chosen.rstrip("/")
+    # The configured folder is the same in every session; the context's own checkpoint folder, which
+    # lies below it, is new each time and only serves sessions without a configured one.
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    return f"{(configured or checkpoint_dir(spark)).rstrip('/')}/{_OUTPUT_SUBDIR}"
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
@@ -92,12 +94,15 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
 
 
 def publish_latest(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
-    """Point the session view ``name`` at the output just written to ``path`` and return it.
+    """Register the output just written to ``path`` as a new catalog table, then point the view ``name`` at it.
 
-    Outputs are written to a new folder per run, so nothing earlier is deleted;
-    the view is how readers find the newest version.
+    Every run writes a new folder and gets a table name of its own, so earlier
+    versions stay readable; the view is how readers find the newest one.  Table
+    and view live in the catalog, which other sessions share on a cluster.
     """
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT * FROM {fmt}.`{path}`")
+    table = f"{name}_{uuid.uuid4().hex}"
+    spark.catalog.createTable(table, path=path, source=fmt)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {table}")
     return spark.table(name)
 
 

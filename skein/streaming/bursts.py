@@ -3,16 +3,18 @@
 A (user, window) alerts when it holds at least ``min_count`` uses and the mean
 gap ``(last - first) / uses`` is under ``max_gap_ms``.  The state per
 (user, window) is three numbers (count, first, last), so it stays small
-however many events a user sends.  Run on a stream in update mode into an
-upsert sink, a late event updates its window's numbers and the alert set is
-read from the newest numbers, so late records count and an alert can appear
-or disappear as they arrive.
+however many events a user sends.  On a stream, every micro-batch writes its
+new, changed and withdrawn alerts to an upsert sink, so late records count and
+an alert can appear or disappear as they arrive.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from skein.streaming.runner import read_upserted, run_available, upsert_sink
 
 
 def window_stats(events: DataFrame, user: str = "user", ts: str = "event_ts", size: str = "300 seconds",
@@ -43,7 +45,24 @@ def detect_bursts(events: DataFrame, where: Column | None = None, user: str = "u
     return alerts_from_stats(window_stats(events, user, ts, size, slide), min_count, max_gap_ms)
 
 
-def alert_records(alerts: DataFrame, user: str = "user") -> DataFrame:
-    """Alerts as key/value records: key ``user_windowEnd`` (window end in epoch ms), value the gap."""
-    key = F.concat_ws("_", F.col(user), F.unix_millis(F.col("window_end")).cast("string"))
-    return alerts.select(key.alias("key"), F.col("avg_gap_ms").cast("string").alias("value"), "*")
+def alert_updates(events: DataFrame, min_count: int = 5, max_gap_ms: float = 10_000) -> DataFrame:
+    """Changes to the alert store: key ``user_windowEnd`` (epoch ms), value the mean gap.
+
+    A null value withdraws the key's alert: a late event can stretch a window's
+    mean gap.  Windows below ``min_count`` never alerted, so they send nothing.
+    """
+    stats = window_stats(events).where(F.col("uses") >= min_count)
+    gap = ((F.col("last_ms") - F.col("first_ms")) / F.col("uses")).cast("double")
+    key = F.concat_ws("_", "user", F.unix_millis("window_end").cast("string"))
+    return stats.select(key.alias("key"), F.when(gap < max_gap_ms, gap).alias("value"), "user", "window_start", "window_end", "uses")
+
+
+def store_alerts(events: DataFrame, store: str, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
+    """Write the alerts of a stream of uses while it runs; call again with the same folders to continue after a stop."""
+    return run_available(alert_updates(events), checkpoint, "update", foreach_batch=upsert_sink(store), state_partitions=state_partitions)
+
+
+def read_alerts(spark: SparkSession, store: str) -> DataFrame:
+    """The alerts that stand now."""
+    newest = read_upserted(spark, store, ["key"]).where(F.col("value").isNotNull())
+    return newest.select("user", "window_start", "window_end", "uses", F.col("value").alias("avg_gap_ms"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from skein.streaming.runner import run_available
@@ -50,6 +51,6 @@ def record_table(records: DataFrame) -> DataFrame:
     )
 
 
-def resume_ingest(records: DataFrame, sink_path: str, checkpoint: str) -> None:
+def resume_ingest(records: DataFrame, sink_path: str, checkpoint: str) -> StreamingQuery:
     """Copy a (rate-capped) record stream into a Parquet table; rerun to continue after a stop."""
-    run_available(record_table(records), checkpoint, "append", sink_path=sink_path)
+    return run_available(record_table(records), checkpoint, "append", sink_path=sink_path)
