@@ -7,9 +7,10 @@ import re
 import pyarrow.parquet as pq
 
 from skein.functions.web import HOST_PATTERN
+from skein.operators import search
 from skein.operators import text as textops
 from skein.operators.intervals import paired_events
-from skein.plans import catalog, faq, game, vectors, web
+from skein.plans import catalog, documents, faq, game, vectors, web
 from skein.plans.sql import load
 from tests.oracle import assert_same_rows, duck_connection
 
@@ -99,3 +100,28 @@ def test_wordings_of_several_tokens(spark):
     assert found("Log, in!") == found("sign in") == {4: ["log in"]}
     assert found("的") == {1: ["的"], 3: ["的"]}
     assert found("?!") == {}
+
+
+def test_refreshed_postings_equal_a_rebuild(spark, sf0001):
+    columns = ["field", "term", "id", "tf", "positions", "field_len", "df"]
+    refreshed = faq.faq_refresh_postings(spark, sf0001).select(columns).collect()
+    after = faq.faq_after_state(spark, sf0001)
+    rebuilt = search.build_postings(after, "id", faq.POSTING_FIELDS).select(columns).collect()
+    assert sorted(map(repr, refreshed)) == sorted(map(repr, rebuilt))
+
+
+def test_highlights_mark_terms_of_the_query(spark, sf001):
+    hits = faq.faq_search_highlight(spark, sf001, text="密码锁定").collect()
+    assert 0 < len(hits) <= 10
+    assert sorted(h.rank for h in hits) == list(range(1, len(hits) + 1))
+    pages = documents.page_search_highlight(spark, sf001).collect()
+    marked = [h.fragment for h in [*hits, *pages] if h.fragment]
+    assert marked and all(re.search(r"<(\w+)[^>]*>[^<]+</\1>", fragment) for fragment in marked)
+
+
+def test_hourly_forecast(spark, sf001):
+    rows = sorted(web.request_time_forecast(spark, sf001).collect(), key=lambda r: r.hour_start)
+    for i in (13, 14, 40, len(rows) - 1):
+        before = [r.value for r in rows[max(0, i - 30):i]]
+        expected = _holt_winters(before, 1)[0] if len(before) >= 14 else None
+        assert rows[i].forecast == expected or abs(rows[i].forecast - expected) <= 1e-6 * max(1, abs(expected))
