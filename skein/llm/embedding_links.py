@@ -1,6 +1,8 @@
 """Near-duplicate vectors through a pivot-permutation index.
 
-A bounded sample of the vectors serves as pivots.  Every vector is described by
+Pivots are taken from a bounded sample of the vectors, none close to another, so
+that a large group of similar vectors doesn't take most of them and its members
+agree on their nearest ones.  Every vector is described by
 its ``nearest`` pivots and entered into one inverted list for each.  Vectors that
 share enough pivots are candidates, and a candidate pair is a link if its cosine,
 in double precision, reaches the threshold.  A pair is compared only in the list
@@ -31,10 +33,12 @@ from skein.llm.storage import stored
 
 @dataclass(frozen=True)
 class PivotSettings:
-    """``pivots`` bounds the sample; a pair needs ``shared`` of the ``nearest`` pivots in common."""
+    """At most ``pivots`` of ``sample`` vectors, with cosines below ``spacing``, are pivots; a pair needs ``shared`` of the ``nearest`` ones in common."""
 
     min_cosine: float = 0.98
     pivots: int = 128
+    sample: int = 4096
+    spacing: float = 0.9
     nearest: int = 8
     shared: int = 2
     block_rows: int = 1024
@@ -47,6 +51,17 @@ def _unit(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _spaced(sample: np.ndarray, settings: PivotSettings) -> np.ndarray:
+    """Vectors of the sample, in its order, without those close to one taken before."""
+    taken: list[int] = []
+    free = np.ones(len(sample), bool)
+    while free.any() and len(taken) < settings.pivots:
+        taken.append(int(free.argmax()))
+        free &= sample @ sample[taken[-1]] < settings.spacing
+        free[taken[-1]] = False
+    return sample[taken]
+
+
 def _nearest_pivots(pivots: np.ndarray, nearest: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,8 +133,8 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
 
 def _links_of_width(reps: DataFrame, settings: PivotSettings) -> DataFrame:
     """``(a, b, n)``: rows with a = b count the vectors that a links to; the others are links."""
-    sample = reps.select("vector", F.xxhash64("rep").alias("draw"), "rep").orderBy("draw", "rep").limit(settings.pivots).collect()
-    pivots = _unit(pa.array([row.vector for row in sample]))
+    sample = reps.select("vector", F.xxhash64("rep").alias("draw"), "rep").orderBy("draw", "rep").limit(settings.sample).select("vector").toArrow()
+    pivots = _spaced(_unit(sample["vector"].combine_chunks()), settings)
     kind = reps.schema["vector"].dataType.simpleString()
     described = reps.select("label", "rep", "copies", "vector").mapInArrow(
         _nearest_pivots(pivots, settings.nearest), f"label {reps.schema['label'].dataType.simpleString()}, rep long, copies long, vector {kind}, near array<short>"

@@ -46,3 +46,15 @@ def test_no_usable_vector(spark):
     frame = spark.createDataFrame([(1, None, 1), (2, [0.0], 1)], "vec_id long, embedding array<float>, label int")
     assert sorted(map(tuple, link_vectors(frame).collect())) == [(1, 0, 1, True), (2, 0, 2, True)]
     assert link_vectors(frame.limit(0)).count() == 0
+
+
+def test_a_large_group_of_noisy_copies_is_linked_whole(spark):
+    draw = np.random.default_rng(5)
+    vectors = draw.normal(size=(1800, 64))
+    vectors[::3] = vectors[0] + draw.normal(scale=0.1, size=(600, 64))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    exact = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in link_vectors(frame).collect()}
+    assert all(found[i] <= n for i, n in enumerate(exact))
+    assert sum(found.values()) >= 0.99 * exact.sum(), sum(found.values()) / exact.sum()
