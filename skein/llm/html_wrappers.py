@@ -9,10 +9,10 @@ text slot.  Along the way the wrapper adds up how
 much text and how much link text each slot holds over all pages of the host.
 
 The wrapper then tells which slots are the article.  Slots in menus, headers,
-footers, sidebars, notices, adverts, forms and comments never are.  If the
-wrapper has an ``article`` or ``main`` element, its slots are the article;
-otherwise it is the smallest block that holds most of the remaining text, less
-slots that are mostly links or say the same on every page.
+footers, sidebars, notices, adverts, forms and comments never are.  On a page
+with text in an ``article`` or ``main`` element, that is the article.  On the
+host's other pages it is the smallest block that holds most of their remaining
+text, less slots that are mostly links or say the same on every page.
 
 Wrappers are merged within tasks first and then in two steps per host, so a host
 with very many pages costs one task no more than a few hundred wrappers.
@@ -66,6 +66,8 @@ ASIDE_WORDS = frozenset(
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _ROOTS = frozenset(("html", "body", "article", "main"))
+#: Names of slots in an element that says it is the article.
+_MARKED = re.compile(r"(?!!).*?/(?:article|main)\b")
 
 
 @dataclass(slots=True)
@@ -78,7 +80,8 @@ class _Open:
 def text_slots(html: str) -> list[tuple[str, str, int]]:
     """Blocks of text in page order: slot name, text with single blanks, characters inside links.
 
-    The slot name is the path of open blocks; it starts with ``!`` inside elements that never hold article text.
+    The slot name is the path of open blocks; it starts with ``!`` inside elements that never hold article text,
+    and outside of ``article`` and ``main`` on pages that have text there.
     """
     found: list[tuple[str, str, int]] = []
     stack = [_Open("", "", False)]
@@ -122,6 +125,8 @@ def text_slots(html: str) -> list[tuple[str, str, int]]:
             stack.append(_Open(tag, f"{stack[-1].path}/{'.'.join([tag, *sorted(words)])}", stack[-1].aside or aside))
     pieces.append(html[at:])
     end_block()
+    if any(_MARKED.match(name) for name, _, _ in found):
+        return [(name if name.startswith("!") or _MARKED.match(name) else "!" + name, text, linked) for name, text, linked in found]
     return found
 
 
@@ -225,9 +230,8 @@ def page_wrapper(slots: list[tuple[str, str, int]]) -> Wrapper:
 def article_slots(wrapper: Wrapper) -> set[str]:
     """Names of the slots that hold the article."""
     names = [name for item in wrapper.items for name in item.slots if not name.startswith("!")]
-    if marked := {name for name in names if re.search(r"/(?:article|main)\b", name)}:
-        return marked
-    wordy = {name for name in names if 2 * wrapper.links[name] <= wrapper.text[name]}
+    marked = {name for name in names if _MARKED.match(name)}
+    wordy = {name for name in names if name not in marked and 2 * wrapper.links[name] <= wrapper.text[name]}
     varying = {name for item in wrapper.items if item.constant is None for name in item.slots}
     wordy = wordy & varying or wordy
     total, block = sum(wrapper.text[name] for name in wordy), ""
@@ -239,7 +243,7 @@ def article_slots(wrapper: Wrapper) -> set[str]:
         largest, held = max(below.items(), key=lambda x: (x[1], x[0]), default=("", 0))
         # A single paragraph or heading is no container.
         if 3 * held < 2 * total or not any(name.startswith(largest + "/") for name in wordy):
-            return {name for name in wordy if name == block or name.startswith(block + "/")}
+            return marked | {name for name in wordy if name == block or name.startswith(block + "/")}
         block = largest
 
 

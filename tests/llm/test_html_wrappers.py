@@ -41,3 +41,19 @@ def test_alignment_finds_repeats_and_options():
     assert merged.expression() == "a (b)* c (d)?"
     assert w.merge(page("x h p h p h p y"), page("x h p y")).expression() == "x (h p)+ y"
     assert w.Wrapper.load(merged.dump()) == merged
+
+
+def host_texts(pages):
+    """Texts of pages that share a host."""
+    wrapper = w.page_wrapper(w.text_slots(pages[0]))
+    for page in pages[1:]:
+        wrapper = w.merge(wrapper, w.page_wrapper(w.text_slots(page)))
+    kept = w.article_slots(wrapper)
+    return ["\n".join(text for name, text, _ in w.text_slots(page) if name in kept) for page in pages]
+
+
+def test_a_host_with_and_without_article_elements():
+    marked = [MARKED.format(i, "<p>More.") for i in range(4)]
+    plain = [PLAIN.format(i) for i in range(4)]
+    assert host_texts(marked + plain) == host_texts(marked) + host_texts(plain)
+    assert all(host_texts(marked + plain))
