@@ -45,7 +45,7 @@ _MARKUP = re.compile(
     r"|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
-_ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _HIDDEN = re.compile(r"\shidden(?:[\s=]|$)|display\s*:\s*none", re.IGNORECASE)
 
 #: Elements that begin a block of text.
@@ -59,12 +59,18 @@ _ITEMS = frozenset("p li dt dd tr td th option".split())
 _EMPTY = frozenset("hr br img input meta link source wbr area base col embed param track".split())
 #: Elements that never hold article text.
 ASIDES = frozenset("aside button dialog footer form head menu nav search select title".split())
-#: Words in class, id and role names of blocks that never hold article text.
+#: Class, id and role names of blocks that hold no article text, alone or joined with each other and ``PLACE_WORDS``.
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies disqus footer login menu modal nav navbar navigation newsletter notice popup promo recommended related replies reply respond "
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+PLACE_WORDS = frozenset(
+    "area bar block bottom box button buttons container footer global header icons inner item left links list posts right section site slot top unit wrap wrapper".split()
+)
+#: Names that inside an article stand for a remark of its own.
+REMARKS = frozenset(("alert", "notice"))
+_HEADINGS_AND_PARAGRAPHS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 _ROOTS = frozenset(("html", "body", "article", "main"))
 #: Names of slots in an element that says it is the article.
 _MARKED = re.compile(r"(?!!).*?/(?:article|main)\b")
@@ -72,19 +78,58 @@ _MARKED = re.compile(r"(?!!).*?/(?:article|main)\b")
 
 @dataclass(slots=True)
 class _Open:
+    """An open block: why it may hold no article text, within the innermost article and around that."""
+
     tag: str
     path: str
-    aside: bool
+    why: int = 0
+    around: int = 0
+    article: str = ""
+
+
+#: Reasons against a block: a form, its name, its element.
+_FORM, _NAMED, _NEVER = 1, 2, 4
+
+
+def _is_aside(names: list[tuple[str, str]], tag: str, inside: bool) -> bool:
+    """Whether a class, id or role name, taken whole, tells that a block holds no article text."""
+    for kind, value in names:
+        if kind == "id" and tag in _HEADINGS_AND_PARAGRAPHS:
+            continue
+        for name in value.split():
+            parts = set(re.split(r"[^a-z]+", name)) - {""}
+            if parts <= ASIDE_WORDS | PLACE_WORDS and parts & ASIDE_WORDS - (REMARKS if inside else frozenset()):
+                return True
+    return False
+
+
+def _article_blocks(found: list[tuple[_Open, str, int]]) -> list[bool]:
+    """Which blocks of a page may hold its article.
+
+    Those in a clean ``article`` or ``main``; else those in one whose container's name speaks against it, if they
+    outweigh the page's other text; else that other text; else what is in forms, as some pages lie in one whole.
+    """
+    kinds = []
+    for block, _, _ in found:
+        if block.article:
+            around = block.around & ~_FORM
+            kinds.append("" if block.why or around & _NEVER else "named" if around else "clean")
+        else:
+            kinds.append({0: "other", _FORM: "form"}.get(block.why, ""))
+    size = Counter()
+    for kind, (_, text, _) in zip(kinds, found, strict=True):
+        size[kind] += len(text)
+    best = "clean" if size["clean"] else "named" if size["named"] > size["other"] else "other" if size["other"] else "form"
+    return [kind == best for kind in kinds]
 
 
 def text_slots(html: str) -> list[tuple[str, str, int]]:
     """Blocks of text in page order: slot name, text with single blanks, characters inside links.
 
-    The slot name is the path of open blocks; it starts with ``!`` inside elements that never hold article text,
-    and outside of ``article`` and ``main`` on pages that have text there.
+    The slot name is the path of open blocks; it starts with ``!`` where the page can't have its article.
     """
-    found: list[tuple[str, str, int]] = []
-    stack = [_Open("", "", False)]
+    found: list[tuple[_Open, str, int]] = []
+    stack = [_Open("", "")]
     pieces: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -92,8 +137,7 @@ def text_slots(html: str) -> list[tuple[str, str, int]]:
         nonlocal linked
         if pieces:
             if text := " ".join(unescape("".join(pieces)).split()):
-                top = stack[-1]
-                found.append(("!" * top.aside + top.path, text, linked))
+                found.append((stack[-1], text, linked))
             pieces.clear()
         linked = 0
 
@@ -118,16 +162,22 @@ def text_slots(html: str) -> list[tuple[str, str, int]]:
                 continue
             if stack[-1].tag == "p" or stack[-1].tag == tag and tag in _ITEMS:
                 stack.pop()
-            names = [value for groups in _ATTRIBUTE.findall(mark["rest"]) for value in groups if value] if mark["rest"] else []
-            words = set(re.split(r"[^a-z]+", " ".join(names).lower())) - {""}
-            inside = any(block.tag in ("article", "main") for block in stack)
-            aside = tag in ASIDES or tag == "header" and not inside or tag not in _ROOTS and not words.isdisjoint(ASIDE_WORDS) or bool(_HIDDEN.search(mark["rest"]))
-            stack.append(_Open(tag, f"{stack[-1].path}/{'.'.join([tag, *sorted(words)])}", stack[-1].aside or aside))
+            top = stack[-1]
+            names = [(kind.lower(), "".join(values).lower()) for kind, *values in _ATTRIBUTE.findall(mark["rest"])] if mark["rest"] else []
+            words = set(re.split(r"[^a-z]+", " ".join(value for _, value in names))) - {""}
+            why, around, article = top.why, top.around, top.article
+            if tag == "article" and article != "article" or tag == "main" and not article:
+                why, around, article = 0, around | why, tag
+            if tag == "form":
+                why |= _FORM
+            elif tag in ASIDES or tag == "header" and not article or _HIDDEN.search(mark["rest"]):
+                why |= _NEVER
+            if names and (tag not in _ROOTS or tag == top.article) and _is_aside(names, tag, bool(article)):
+                why |= _NAMED
+            stack.append(_Open(tag, f"{top.path}/{'.'.join([tag, *sorted(words)])}", why, around, article))
     pieces.append(html[at:])
     end_block()
-    if any(_MARKED.match(name) for name, _, _ in found):
-        return [(name if name.startswith("!") or _MARKED.match(name) else "!" + name, text, linked) for name, text, linked in found]
-    return found
+    return [("!" * (not kept) + block.path, text, linked) for kept, (block, text, linked) in zip(_article_blocks(found), found, strict=True)]
 
 
 @dataclass(slots=True)

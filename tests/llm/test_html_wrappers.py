@@ -57,3 +57,19 @@ def test_a_host_with_and_without_article_elements():
     plain = [PLAIN.format(i) for i in range(4)]
     assert host_texts(marked + plain) == host_texts(marked) + host_texts(plain)
     assert all(host_texts(marked + plain))
+
+
+def test_articles_inside_marked_containers():
+    article = "<article><h1>Head</h1><p>Story</article>"
+    for before, after in (
+        ('<div class="no-sidebar">', "</div>"), ('<div class="layout sidebar">', "</div>"), ("<form>", "</form>"), ("<main><form>", "</form></main>"),
+        ("", '<div class="related"><article><p>A longer text about something else</article></div>'), ("<aside><article><p>A longer text about something else</article></aside>", ""),
+    ):
+        assert host_texts([f"<body><p>Top</p>{before}{article}{after}</body>"]) == ["Head\nStory"], before or after
+    assert host_texts(["<body><form><div><h1>Head</h1><p>Story</div></form></body>"]) == ["Head\nStory"]
+
+
+def test_names_of_blocks_inside_an_article():
+    kept = '<h2 id="search-tips">Tips</h2><p class="alert">Mind this<div class="research ad-hoc">Text</div><section data-id="ad">More</section>'
+    dropped = '<div class="cookie-notice">Cookies</div><ol class="comment-list"><li id="comment-7">First</ol><p class="ad">Buy<article class="comment">Me too</article>'
+    assert host_texts([f"<article>{kept}{dropped}</article>"]) == ["Tips\nMind this\nText\nMore"]
