@@ -3,9 +3,11 @@
 Every language of the corpus gets a reference made of two histograms over all
 of its documents: the median share of each character class (so that junk in the
 corpus doesn't colour it), and the share of its most common short words.  A document is compared with each reference by
-Jensen-Shannon distance (base 2, so 0 means equal and 1 disjoint) and keeps
-the smallest distance of each kind.  Histograms of very short texts are noise,
-so each comparison only applies from a minimum length on.
+Jensen-Shannon distance (base 2, so 0 means equal and 1 disjoint), and has to be
+near one of them in both.  Common words make up more of one language than of
+another, so their distance is given relative to that of a text without any.
+Histograms of very short texts are noise, so common words are only compared from
+a minimum length on, and only with languages that have them: some write no blanks.
 
 Nulls and odd rows: a null or empty text has no words and fails the base rules;
 rows without a language form a reference of their own; a corpus without any
@@ -55,17 +57,19 @@ class DivergenceRules:
     """Limits of the quality rules.
 
     ``min_words`` and ``max_repeat_percent`` are the base rules.  A document is
-    also rejected if its character classes lie further than
-    ``max_class_distance`` from every reference, or its common words further
-    than ``max_word_distance``; the second comparison needs at least
-    ``min_words_for_common`` words.
+    also rejected if no reference has its character classes within
+    ``max_class_distance`` and its common words within ``max_word_distance``,
+    where 1 is the distance of a text without common words; the second
+    comparison needs at least ``min_words_for_common`` words, and a language
+    whose common words are ``min_common_share`` of all or more.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_class_distance: float = 0.15
-    max_word_distance: float = 0.5
+    max_word_distance: float = 0.95
     min_words_for_common: int = 100
+    min_common_share: float = 0.1
 
 
 @dataclass(frozen=True)
@@ -170,13 +174,21 @@ def repeated_word_count(words: list[bytes]) -> int:
     return int(covered.sum())
 
 
-def _nearest(histograms: np.ndarray, references: np.ndarray) -> np.ndarray:
-    """Smallest distance to a reference; 0 where the histogram is empty or there is no reference."""
+def _distances(histograms: np.ndarray, references: np.ndarray) -> np.ndarray:
+    """Distance of each histogram to each reference; 0 where the histogram is empty, and one column of 0 without references."""
     totals = histograms.sum(axis=1, keepdims=True)
     if not len(references):
-        return np.zeros(len(histograms))
-    distances = jensen_shannon(histograms / np.maximum(totals, 1), references).min(axis=1)
-    return np.where(totals[:, 0] > 0, distances, 0.0)
+        return np.zeros((len(histograms), 1))
+    return np.where(totals > 0, jensen_shannon(histograms / np.maximum(totals, 1), references), 0.0)
+
+
+def _word_distances(common: np.ndarray, references: np.ndarray, min_share: float) -> np.ndarray:
+    """Distances where 1 is that of a text without common words; 0 to languages that hardly have any."""
+    distances = _distances(common, references)
+    if not len(references):
+        return distances
+    without = _distances(np.eye(references.shape[1])[-1:], references)
+    return np.where(references[:, -1] <= 1 - min_share, distances / np.where(without > 0, without, 1), 0.0)
 
 
 def quality_verdict(text: Column, references: LanguageReferences, rules: DivergenceRules = DivergenceRules()) -> Column:
@@ -196,9 +208,11 @@ def quality_verdict(text: Column, references: LanguageReferences, rules: Diverge
             if found := [column.get(word, other) for word in data.translate(_TO_WORDS).split()]:
                 common[i] = np.bincount(found, minlength=other + 1)
         base_failed = (counts[:, 0] < rules.min_words) | (100 * counts[:, 4] > rules.max_repeat_percent * counts[:, 0])
-        class_distance = _nearest(classes, references.class_shares)
-        word_distance = _nearest(common, references.word_shares)
-        diverges = (class_distance > rules.max_class_distance) | ((word_distance > rules.max_word_distance) & (counts[:, 0] >= rules.min_words_for_common))
+        by_class = _distances(classes, references.class_shares)
+        by_word = _word_distances(common, references.word_shares, rules.min_common_share)
+        short = counts[:, :1] < rules.min_words_for_common
+        diverges = ~((by_class <= rules.max_class_distance) & (short | (by_word <= rules.max_word_distance))).any(axis=1)
+        class_distance, word_distance = by_class.min(axis=1), by_word.min(axis=1)
         arrays = [pa.array(counts[:, k]) for k in range(5)]
         arrays += [pa.array(base_failed), pa.array(class_distance), pa.array(word_distance), pa.array(~base_failed & ~diverges)]
         return pa.StructArray.from_arrays(arrays, ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "class_distance", "word_distance", "kept"])

@@ -51,3 +51,13 @@ def test_distance_by_formula():
 
 def test_empty_table(documents):
     assert quality.score_documents(documents.limit(0)).count() == 0
+
+
+def test_ordinary_letters_without_common_words_diverge(spark):
+    draw = np.random.default_rng(3)
+    prose = [" ".join(draw.choice("the of and to in is that it for was".split()) if k % 3 == 0 else "".join(draw.choice(list("etaoinshrdlu"), 7)) for k in range(200)) for _ in range(40)]
+    # Made-up gibberish: letters as in the prose, none of its common words.
+    gibberish = " ".join("".join(draw.choice(list("etaoinshrdlu"), 7 + k % 3)) for k in range(200))
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate([*prose, gibberish])], "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.quality.kept for r in quality.score_documents(docs).collect()}
+    assert all(kept[i] for i in range(40)) and not kept[40]
