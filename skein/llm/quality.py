@@ -9,8 +9,11 @@ another, so their distance is given relative to that of a text without any.
 Histograms of very short texts are noise, so common words are only compared from
 a minimum length on, and only with languages that have them: some write no blanks.
 
+A language with few documents or words gets no reference, as a single odd text
+would be compared with itself.  One more reference covers the whole corpus.
+
 Nulls and odd rows: a null or empty text has no words and fails the base rules;
-rows without a language form a reference of their own; a corpus without any
+rows without a language only count for the whole corpus; a corpus without any
 word has no references, and then only the base rules decide.
 """
 
@@ -74,7 +77,7 @@ class DivergenceRules:
 
 @dataclass(frozen=True)
 class LanguageReferences:
-    """Histograms of each language: rows are languages, columns classes or words."""
+    """Histograms of the whole corpus (language ``""``, first) and of each language: rows are languages, columns classes or words."""
 
     languages: tuple[str, ...]
     words: tuple[bytes, ...]
@@ -90,10 +93,12 @@ def _count_batches(max_bytes: int):
         for batch in batches:
             words: dict[str, Counter] = {}
             totals: Counter = Counter()
+            documents: Counter = Counter()
             rows = []
             for lang, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)), strict=True):
                 found = text.translate(_TO_WORDS).split()
                 totals[lang] += len(found)
+                documents[lang] += bool(found)
                 words.setdefault(lang, Counter()).update(found)
                 if len(words[lang]) > _WORDS_AT_ONCE:
                     words[lang] = short(words[lang])
@@ -102,7 +107,7 @@ def _count_batches(max_bytes: int):
                     rows += [(lang, "class", name.encode(), None, share) for name, share in zip(CHARACTER_CLASSES, classes / total, strict=True)]
             for lang, counts in words.items():
                 rows += [(lang, "word", word, n, None) for word, n in short(counts).items()]
-                rows.append((lang, "total", b"", totals[lang], None))
+                rows += [(lang, "total", b"", totals[lang], None), (lang, "documents", b"", documents[lang], None)]
             types = (pa.string(), pa.string(), pa.binary(), pa.int64(), pa.float64())
             columns = list(zip(*rows, strict=True)) or [()] * len(types)
             yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(columns, types, strict=True)], ["lang", "kind", "item", "n", "share"])
@@ -110,25 +115,31 @@ def _count_batches(max_bytes: int):
     return count
 
 
-def language_references(docs: DataFrame, text: str = "text", lang: str = "lang", common_words: int = 50, max_word_bytes: int = 6) -> LanguageReferences:
-    """Count character classes and common short words of every language over all documents.
+def language_references(
+    docs: DataFrame, text: str = "text", lang: str = "lang", common_words: int = 50, max_word_bytes: int = 6, min_documents: int = 20, min_words: int = 1000
+) -> LanguageReferences:
+    """Count character classes and common short words over all documents, and those of every language with ``min_documents`` and ``min_words``.
 
     Function words are short, so only words of up to ``max_word_bytes`` bytes
     can become common words; that keeps the counted vocabulary small.  What
     reaches the driver is ``common_words`` words and one row of classes for
     each language.
     """
+    both = F.explode(F.array_distinct(F.array("lang", F.lit(""))))
     counts = (
         docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("")).alias("lang"), F.col(text).alias("text"))
         .mapInArrow(_count_batches(max_word_bytes), "lang string, kind string, item binary, n long, share double")
+        .withColumn("lang", both)
         .groupBy("lang", "kind", "item")
         .agg(F.sum("n").alias("n"), F.percentile_approx("share", 0.5, 1000).alias("share"))
     )
     by_count = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "item")
     top = counts.withColumn("place", F.row_number().over(by_count)).filter(F.col("place") <= common_words).collect()
     totals = {row.lang: row.n for row in top if row.kind == "total" and row.n}
+    documents = {row.lang: row.n for row in top if row.kind == "documents"}
+    totals = {name: n for name, n in totals.items() if not name or n >= min_words and documents[name] >= min_documents}
     languages = tuple(sorted(totals))
-    words = tuple(sorted({bytes(row.item) for row in top if row.kind == "word"}))
+    words = tuple(sorted({bytes(row.item) for row in top if row.kind == "word" and row.lang in totals}))
     column = {word: i for i, word in enumerate(words)}
     class_shares = np.zeros((len(languages), len(CHARACTER_CLASSES)))
     word_shares = np.zeros((len(languages), len(words) + 1))
@@ -183,12 +194,17 @@ def _distances(histograms: np.ndarray, references: np.ndarray) -> np.ndarray:
 
 
 def _word_distances(common: np.ndarray, references: np.ndarray, min_share: float) -> np.ndarray:
-    """Distances where 1 is that of a text without common words; 0 to languages that hardly have any."""
+    """Distances where 1 is that of a text without common words; 0 to languages that hardly have any.
+
+    The whole corpus, the first reference, may have few because it mixes many languages, so that excuses no text.
+    """
     distances = _distances(common, references)
     if not len(references):
         return distances
     without = _distances(np.eye(references.shape[1])[-1:], references)
-    return np.where(references[:, -1] <= 1 - min_share, distances / np.where(without > 0, without, 1), 0.0)
+    compared = references[:, -1] <= 1 - min_share
+    compared[0] |= len(references) > 1
+    return np.where(compared, distances / np.where(without > 0, without, 1), 0.0)
 
 
 def quality_verdict(text: Column, references: LanguageReferences, rules: DivergenceRules = DivergenceRules()) -> Column:

@@ -61,3 +61,13 @@ def test_ordinary_letters_without_common_words_diverge(spark):
     docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate([*prose, gibberish])], "doc_id long, text string, lang string")
     kept = {r.doc_id: r.quality.kept for r in quality.score_documents(docs).collect()}
     assert all(kept[i] for i in range(40)) and not kept[40]
+
+
+def test_junk_with_a_label_of_its_own_diverges(spark):
+    prose = [" ".join(f"the {a}{i} of {b} is in the {b}{a} and on it goes with the wind" for a, b in zip("abcdefgh", "hgfedcba")) for i in range(40)]
+    # Made-up junk, alone under its label or without one.
+    junk = " ".join(f"#{i}$%{i * i}&|x" for i in range(120))
+    rows = [(i, t, "en") for i, t in enumerate(prose)] + [(40, junk, "xx"), (41, junk[::-1], None)]
+    rules = quality.DivergenceRules(max_repeat_percent=100)
+    kept = {r.doc_id: r.quality.kept for r in quality.score_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rules=rules).collect()}
+    assert all(kept[i] for i in range(40)) and not kept[40] and not kept[41]
