@@ -25,25 +25,41 @@ from pyspark.sql import Window
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 
+def mark_requests(times: np.ndarray, clock: np.ndarray, start: int, seen: int, limit: int,
+                  ttl: int) -> tuple[np.ndarray, np.ndarray, int, int]:
+    """Period start of each request and whether it is allowed, then the last period's start and requests.
+
+    The rows may hold one key after the other: ``clock`` runs like ``times`` within a key and leaps by
+    at least ``ttl`` to the next.  ``seen`` earlier requests of the first key lie in the period opened at
+    ``start`` (0: there is no such period).
+    """
+    n = len(times)
+    going_on = int(np.searchsorted(clock, clock[0] + start + ttl - times[0])) if seen and n else 0
+    heads, after = [], np.searchsorted(clock, clock + ttl).tolist()
+    at = going_on
+    while at < n:
+        heads.append(at)
+        at = after[at]
+    opened = np.zeros(n, dtype=np.int64)
+    opened[heads] = 1
+    period = np.cumsum(opened)
+    first = np.array([0, *heads])[period]
+    starts = np.where(period == 0, start, times[first])
+    place = np.arange(n) - first + np.where(period == 0, seen, 0)
+    return starts, place < limit, int(starts[-1]) if n else start, int(place[-1]) + 1 if n else seen
+
+
 def _limit_batches(batches: Iterator[pd.DataFrame], limit: int, ttl_us: int) -> Iterator[pd.DataFrame]:
-    cur_key = None
-    start = 0
-    used = 0
+    key, start, seen = None, 0, 0
     for pdf in batches:
+        if pdf.empty:
+            continue
         keys = pdf["_key"].to_numpy()
         times = pdf["_t"].to_numpy(dtype=np.int64)
-        starts = np.empty(len(pdf), dtype=np.int64)
-        allowed = np.empty(len(pdf), dtype=bool)
-        for i in range(len(pdf)):
-            k, t = keys[i], times[i]
-            if k != cur_key or t >= start + ttl_us:
-                cur_key, start, used = k, t, 0
-            starts[i] = start
-            if used < limit:
-                used += 1
-                allowed[i] = True
-            else:
-                allowed[i] = False
+        leaps = np.where(keys[1:] == keys[:-1], np.diff(times), ttl_us)
+        clock = np.concatenate(([0], np.cumsum(leaps)))
+        starts, allowed, start, seen = mark_requests(times, clock, start, seen if keys[0] == key else 0, limit, ttl_us)
+        key = keys[-1]
         yield pdf.assign(_period_start=starts, _allowed=allowed)
 
 

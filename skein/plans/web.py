@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from skein.functions.web import ip_number, url_host, url_path
 from skein.operators import aggregates, logs, ordering, timeseries
@@ -14,6 +15,8 @@ from skein.operators.rate_limit import gap_sessions, rate_limit
 from skein.session import fresh_path, output_path
 from skein.sources import files, messages
 from skein.sources.tables import read_table
+from skein.streaming.guard import guard_requests
+from skein.streaming.runner import run_available
 
 ACCESS_COLUMNS = ["ts", "client_ip", "method", "url", "status", "bytes", "request_time", "user_agent", "referer"]
 ACCESS_DDL = (
@@ -250,6 +253,12 @@ def login_rate_limit(spark: SparkSession, data_dir: str, limit: int = 10, ttl_se
     return marked.select("client_ip", "ts", "url", "period_start", "allowed")
 
 
+def store_login_decisions(requests: DataFrame, sink: str, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
+    """Decide a stream of login requests as they arrive; call again with the same folders to continue after a stop."""
+    decided = guard_requests(requests.select("client_ip", "ts", "url", "user_agent"), "client_ip", "ts", tiebreak=["url", "user_agent"])
+    return run_available(decided.drop("user_agent"), checkpoint, "append", sink_path=sink, state_partitions=state_partitions)
+
+
 def access_messages(spark: SparkSession, data_dir: str, topic: str = "access") -> DataFrame:
     """Access-log rows as tab-separated string messages keyed by client address."""
     log = access_log(spark, data_dir)

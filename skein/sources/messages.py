@@ -8,6 +8,7 @@ are exercised without a broker.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,18 +31,25 @@ def publish(messages: DataFrame, sink_path: str | None = None, kafka_options: di
     return sink_path
 
 
-def read_topics(spark: SparkSession, bootstrap: str, topics: Sequence[str], start: str = "earliest",
-                max_per_trigger: int | None = None) -> DataFrame:
-    """Stream of records from broker topics, with key and value as text."""
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap)
-        .option("subscribe", ",".join(topics))
-        .option("startingOffsets", start)
-    )
-    if max_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
-    return decode_records(reader.load())
+def read_topics(spark: SparkSession, bootstrap: str, starts: dict[str, str], max_per_trigger: int | None = None) -> DataFrame:
+    """Stream of records from broker topics, with key and value as text.
+
+    ``starts`` says for each topic whether the first start reads from ``earliest`` or ``latest``.
+    A saved position that the broker no longer keeps moves on to its oldest message.
+    """
+    streams = []
+    for start in sorted(set(starts.values())):
+        reader = (
+            spark.readStream.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap)
+            .option("subscribe", ",".join(topic for topic, wanted in starts.items() if wanted == start))
+            .option("startingOffsets", start)
+            .option("failOnDataLoss", "false")
+        )
+        if max_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
+        streams.append(reader.load())
+    return decode_records(reduce(DataFrame.unionByName, streams))
 
 
 def decode_records(records: DataFrame) -> DataFrame:
