@@ -62,6 +62,30 @@ def write_postings(postings: DataFrame, path: str, mode: str = "errorifexists")
     return path
 
 
+def posting_changes(stored: DataFrame, touched: DataFrame, docs: DataFrame, id_col: str, fields: Sequence[str]) -> DataFrame:
+    """What must change in the postings ``stored``: one row per posting to ``add``, ``replace`` or ``remove``.
+
+    ``touched`` names the documents that may have changed (column ``id``) and ``docs`` holds those of them
+    that still exist; only these are tokenised.  A document with the tokens it had before gives no row.
+    """
+    old = stored.join(touched, "id", "left_semi").select("field", "term", "id", F.struct("positions", "field_len").alias("old"))
+    new = build_postings(docs, id_col, fields).select("field", "term", "id", "tf", F.struct("positions", "field_len").alias("new"))
+    action = F.when(F.col("old").isNull(), "add").when(F.col("new").isNull(), "remove").when(F.col("old") != F.col("new"), "replace")
+    both = old.join(new, ["field", "term", "id"], "full").withColumn("action", action).where(F.col("action").isNotNull())
+    return both.select("field", "term", "id", "action", "tf", "new.positions", "new.field_len")
+
+
+def apply_posting_changes(stored: DataFrame, delta: DataFrame) -> DataFrame:
+    """The postings ``stored`` after ``delta``; document frequencies move by the postings added and removed."""
+    term = ["field", "term"]
+    moved = delta.groupBy(*term).agg(F.sum(F.when(F.col("action") == "add", 1).when(F.col("action") == "remove", -1).otherwise(0)).alias("moved"))
+    before = stored.join(moved, term, "left_semi").groupBy(*term).agg(F.first("df").alias("before"))
+    counts = moved.join(before, term, "left").select(*term, (F.coalesce("before", F.lit(0)) + F.col("moved")).alias("now"))
+    kept = stored.join(delta.select(*term, "id"), [*term, "id"], "left_anti")
+    rows = kept.unionByName(delta.where(F.col("action") != "remove").drop("action"), allowMissingColumns=True)
+    return rows.join(counts, term, "left").select(*term, "id", "tf", "positions", "field_len", F.coalesce("now", "df").alias("df"))
+
+
 def field_stats(docs: DataFrame, id_col: str, fields: Sequence[str]) -> DataFrame:
     """``(field, n_docs, avgdl)`` over documents whose field is not null."""
     return field_tokens(docs, id_col, fields).groupBy("field").agg(

@@ -202,24 +202,32 @@ def faq_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_latest(spark, "faq_postings", path)
 
 
-def faq_refresh_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Postings brought up to date after the change log, equal to a rebuild.
-
-    Postings of untouched documents are kept, those of changed or deleted
-    documents are dropped, the changed documents are tokenised again, and
-    document frequencies are recomputed over the result.  Written to a new table.
+def _update_postings(spark: SparkSession, data_dir: str, index: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Posting changes of the change log, stored, and the index they lead to, written as a new table."""
+    index = faq_postings(spark, data_dir) if index is None else index
+    log = _changes(spark, data_dir)
+    touched = log.select("id").distinct()
+    before = faq(spark, data_dir).join(touched, "id", "left_semi")
+    after = changes.apply_changes(before, log, "id", "change_id", CHANGE_FIELDS, ["pure_text_answer"])
+    path = fresh_path(spark, "faq_posting_changes")
+    search.posting_changes(index, touched, after, "id", POSTING_FIELDS).write.parquet(path)
+    delta = spark.read.parquet(path)
+    updated = search.write_postings(search.apply_posting_changes(index, delta), fresh_path(spark, "faq_postings"))
+    return delta, publish_latest(spark, "faq_postings", updated)
+
+
+def faq_refresh_postings(spark: SparkSession, data_dir: str, index: DataFrame | None = None) -> DataFrame:
+    """The stored postings brought up to date after the change log, equal to a rebuild.
+
+    Only documents that the log names are tokenised.  ``index`` is the stored
+    index of the questions before the changes; it is built first if not given.
     """
-    old = search.build_postings(faq(spark, data_dir), "id", POSTING_FIELDS).drop("df")
-    touched = faq_changes(spark, data_dir).select("id").distinct()
-    after = faq_after_state(spark, data_dir)
-    changed_docs = after.join(touched, "id", "left_semi")
-    fresh = search.build_postings(changed_docs, "id", POSTING_FIELDS).drop("df")
-    kept = old.join(touched, "id", "left_anti")
-    merged = kept.unionByName(fresh)
-    df = merged.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
-    refreshed = merged.join(df, ["field", "term"]).select("field", "term", "id", "tf", "positions", "field_len", "df")
-    path = search.write_postings(refreshed, fresh_path(spark, "faq_postings"))
-    return publish_latest(spark, "faq_postings", path)
+    return _update_postings(spark, data_dir, index)[1]
+
+
+def faq_index_delta(spark: SparkSession, data_dir: str, index: DataFrame | None = None) -> DataFrame:
+    """Update the stored postings after the change log, and list what changed so that copies can follow."""
+    return _update_postings(spark, data_dir, index)[0]
 
 
 def faq_search_min_match(spark: SparkSession, data_dir: str, text: str = "怎么贷款", field: str = "ask",

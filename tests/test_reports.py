@@ -125,3 +125,17 @@ def test_hourly_forecast(spark, sf001):
         before = [r.value for r in rows[max(0, i - 30):i]]
         expected = _holt_winters(before, 1)[0] if len(before) >= 14 else None
         assert rows[i].forecast == expected or abs(rows[i].forecast - expected) <= 1e-6 * max(1, abs(expected))
+
+
+def test_index_delta_leads_from_the_old_postings_to_the_new(spark, sf0001):
+    """Each listed posting differs between two full builds, and all that differ are listed."""
+    def built(docs):
+        rows = search.build_postings(docs, "id", faq.POSTING_FIELDS).collect()
+        return {(r.field, r.term, r.id): (r.tf, r.positions, r.field_len) for r in rows}
+
+    old, new = built(faq.faq(spark, sf0001)), built(faq.faq_after_state(spark, sf0001))
+    expected = {key: ("remove", None, None, None) for key in old.keys() - new.keys()}
+    expected |= {key: ("replace" if key in old else "add", *new[key]) for key in new if old.get(key) != new[key]}
+    delta = faq.faq_index_delta(spark, sf0001).collect()
+    assert {(r.field, r.term, r.id): (r.action, r.tf, r.positions, r.field_len) for r in delta} == expected
+    assert len(delta) == len(expected) and {"add", "replace", "remove"} == {r.action for r in delta}
