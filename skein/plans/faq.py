@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions import text as tx
-from skein.operators import aggregates, changes, search, similarity
+from skein.operators import aggregates, changes, dictionary, search, similarity
 from skein.operators import text as textops
 from skein.operators.joins import attach_total, join_pairs
 from skein.operators.ordering import global_positions
@@ -275,12 +275,12 @@ def faq_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def faq_dictionary_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dictionary word in each question, overlaps included, with its offsets."""
-    return textops.dictionary_terms(faq(spark, data_dir), "id", "ask", faq_dictionary(spark, data_dir))
+    return dictionary.dictionary_terms(faq(spark, data_dir), "id", "ask", faq_dictionary(spark, data_dir))
 
 
 def faq_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward longest-match segmentation of each question into dictionary words."""
-    return textops.segment(faq(spark, data_dir), "id", "ask", faq_dictionary(spark, data_dir))
+    return dictionary.segment(faq(spark, data_dir), "id", "ask", faq_dictionary(spark, data_dir))
 
 
 def faq_synonym_tokens(spark: SparkSession, data_dir: str, rules: Sequence[str] = tuple(DEFAULT_SYNONYMS)) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skein.operators import changes
 from skein.operators.rate_limit import rate_limit
-from skein.operators.text import segment
+from skein.operators.dictionary import segment
 from skein.operators.timeseries import holt_winters_forecast
 from skein.plans.store import counter_values
 
