@@ -41,3 +41,26 @@ def share_by_day(intervals: DataFrame, start: str = "start", end: str = "end") -
     from_second = F.greatest(F.unix_seconds(start), F.unix_seconds(F.col("day").cast("timestamp")))
     to_second = F.least(F.unix_seconds(end), F.unix_seconds(F.date_add("day", 1).cast("timestamp")))
     return days.withColumn("seconds", to_second - from_second).where("seconds > 0")
+
+
+def with_next(rows: DataFrame, keys: Sequence[str], t: str, order: Sequence[str], columns: Sequence[str], bucket_seconds: int = 86_400) -> DataFrame:
+    """``rows`` with ``next``: the ``columns`` of the following row of the same keys, null for the last one.
+
+    ``order`` starts with the time ``t``; as for paired events, time buckets split the history of a key with very many rows.
+    """
+    dealt = rows.withColumn("_b", F.floor(F.unix_seconds(t) / F.lit(bucket_seconds)))
+    local = dealt.withColumn("next", F.lead(F.struct(*columns)).over(Window.partitionBy(*keys, "_b").orderBy(*order)))
+    heads = dealt.groupBy(*keys, "_b").agg(F.min_by(F.struct(*columns), F.struct(*order)).alias("_first"))
+    heads = heads.withColumn("_later", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_b")))
+    ends = local.where(F.col("next").isNull()).join(heads, [*keys, "_b"]).withColumn("next", F.col("_later")).select(*local.columns)
+    return local.where(F.col("next").isNotNull()).unionByName(ends).drop("_b")
+
+
+def load_changes(intervals: DataFrame, key: str, bucket_seconds: int = 86_400) -> DataFrame:
+    """``(key, t, load)``: how many half-open intervals ``[start, end)`` hold from each second where one starts or ends."""
+    edges = intervals.select(key, F.explode(F.array(F.struct(F.col("start").alias("t"), F.lit(1).alias("n")), F.struct(F.col("end").alias("t"), F.lit(-1).alias("n")))).alias("e"))
+    net = edges.groupBy(key, F.col("e.t").alias("t")).agg(F.sum("e.n").alias("n")).withColumn("_b", F.floor(F.unix_seconds("t") / F.lit(bucket_seconds)))
+    before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = net.groupBy(key, "_b").agg(F.sum("n").alias("_n")).select(key, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_carried"))
+    within = F.sum("n").over(Window.partitionBy(key, "_b").orderBy("t"))
+    return net.withColumn("_within", within).join(carried, [key, "_b"]).select(key, "t", (F.col("_carried") + F.col("_within")).alias("load"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from skein.functions.times import parse_compact_time
-from skein.operators.intervals import paired_events
+from skein.operators.intervals import load_changes, paired_events, with_next
 from skein.operators.logs import top_per_group
 
 
@@ -73,3 +73,13 @@ def stay_overlaps(log: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
         "phone", F.col("station_id").alias("station_a"), F.col("start").alias("start_a"), F.col("end").alias("end_a"),
         "station_b", "start_b", overlap.cast("bigint").alias("overlap_seconds"),
     )
+
+
+def peak_load(log: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
+    """Per station the most phones connected at once, the first moment with that many, and for how many seconds."""
+    longer = stays(log, bucket_seconds).where(F.col("end") > F.col("start"))
+    levels = with_next(load_changes(longer, "station_id", bucket_seconds), ["station_id"], "t", ["t"], ["t"], bucket_seconds)
+    held = levels.where("load > 0").withColumn("seconds", F.unix_seconds("next.t") - F.unix_seconds("t"))
+    per_load = held.groupBy("station_id", "load").agg(F.min("t").alias("first"), F.sum("seconds").alias("seconds"))
+    peak = per_load.groupBy("station_id").agg(F.max_by(F.struct("load", "first", "seconds"), "load").alias("peak"))
+    return peak.select("station_id", F.col("peak.load").alias("peak_phones"), F.col("peak.first").alias("peak_start"), F.col("peak.seconds").alias("peak_seconds"))

@@ -52,7 +52,8 @@ def game_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     view (replacing the earlier version for readers) and is returned as written.
     """
     checked = validated_game_log(spark, data_dir)
-    quarantine = checked.where(~F.col("valid")).select("event_type", "event_time", "server", "user_name", "reason")
+    missing = F.col("event_ts").isNull() | F.col("event_type").isNull() | F.col("user_name").isNull()
+    quarantine = checked.where(missing).select("event_type", "event_time", "server", "user_name", "reason")
     write_parquet(quarantine, fresh_path(spark, "game_daily_kpis", "quarantine"))
     kpis = users.daily_kpis(checked.where(F.col("event_ts").isNotNull()))
     path = write_parquet(kpis.coalesce(1), fresh_path(spark, "game_daily_kpis", "kpis"))

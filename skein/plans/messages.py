@@ -45,7 +45,7 @@ def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word frequencies over the text topic, written as ``word TAB count`` lines (target cleared first)."""
+    """Word frequencies over the text topic, written as ``word TAB count`` lines to a folder of its own, which nothing was in before."""
     counts = words.word_counts(text_lines(spark, data_dir))
     path = files.write_text(counts, fresh_path(spark, "word_count_lines"))
     back = spark.read.text(path)

@@ -25,3 +25,8 @@ def station_top_dwell(spark: SparkSession, data_dir: str, n: int = 2) -> DataFra
 def station_stay_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive stays of a phone that overlap or touch."""
     return stations.stay_overlaps(read_table(spark, data_dir, "station_log"))
+
+
+def station_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most phones that each station served at the same time, and when."""
+    return stations.peak_load(read_table(spark, data_dir, "station_log"))

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skein.functions.web import ip_number, url_host, url_path
 from skein.operators import aggregates, logs, ordering, timeseries
+from skein.operators.intervals import with_next
 from skein.operators.rate_limit import gap_sessions, rate_limit
 from skein.session import fresh_path, output_path
 from skein.sources import files, messages
@@ -317,13 +318,25 @@ def host_traffic_forecast(spark: SparkSession, data_dir: str, days: int = 2) ->
     return timeseries.daily_forecast(log, "ts", "host", days)
 
 
+def _visits(log: DataFrame, gap_seconds: int) -> DataFrame:
+    """Requests with an address and the number of their visit, ``_session``."""
+    rows = log.where(F.col("client_ip").isNotNull()).select("client_ip", "ts", "url", F.unix_micros("ts").alias("_t"))
+    # a request exactly one gap later still belongs to the visit
+    return gap_sessions(rows, "client_ip", "_t", [F.col("_t")], gap_seconds * 1_000_000 + 1, 86_400 * 1_000_000)
+
+
 def visitor_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Visits of each client address, parted where no request came for more than ``gap_seconds``."""
-    log = access_log(spark, data_dir).where(F.col("client_ip").isNotNull())
-    rows = log.select("client_ip", "ts", "url", F.unix_micros("ts").alias("_t"))
-    # a request exactly one gap later still belongs to the visit
-    visits = gap_sessions(rows, "client_ip", "_t", [F.col("_t")], gap_seconds * 1_000_000 + 1, 86_400 * 1_000_000)
-    return visits.groupBy("client_ip", "_session").agg(
+    return _visits(access_log(spark, data_dir), gap_seconds).groupBy("client_ip", "_session").agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("requests"), F.count_distinct("url").alias("pages"),
     ).drop("_session")
+
+
+def visitor_page_flow(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """How often visitors went from one page to another within a visit, and how many visitors did."""
+    pages = _visits(access_log(spark, data_dir), gap_seconds).where(F.col("url").isNotNull())
+    steps = with_next(pages, ["client_ip", "_session"], "ts", ["ts", "url"], ["url"]).select("client_ip", F.col("url").alias("from_url"), F.col("next.url").alias("to_url"))
+    # per visitor first: a well-trodden path is then counted in parts
+    each = steps.where(F.col("from_url") != F.col("to_url")).groupBy("from_url", "to_url", "client_ip").agg(F.count("*").alias("n"))
+    return each.groupBy("from_url", "to_url").agg(F.sum("n").alias("steps"), F.count("*").alias("visitors"))

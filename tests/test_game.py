@@ -15,6 +15,7 @@ JOBS = [
     (game, "game_log_day_intersect"),
     (game, "game_log_day_except"),
     (stations, "station_dwell_time"),
+    (stations, "station_peak_load"),
     (stations, "station_top_dwell"),
     (stations, "station_stay_overlaps"),
 ]
@@ -48,3 +49,18 @@ def test_stay_overlaps_independent_of_bucket_width(spark, sf001, duck, bucket_se
 
     df = stay_overlaps(read_table(spark, sf001, "station_log"), bucket_seconds)
     assert assert_same_rows(df, duck, load("station_stay_overlaps")) > 0
+
+
+def test_only_missing_values_are_quarantined(spark, tmp_path):
+    """A made-up log: a type that is no number is odd, but not missing."""
+    time = "2026年3月1日,星期日,05:32:38"
+    rows = [("1", time, "s", "ann"), ("login", time, "s", "bob"), ("", time, "s", "cid"), (None, time, "s", "dee"), ("2", "--", "s", "eve"), ("2", time, "s", None)]
+    log = spark.createDataFrame(rows, "event_type string, event_time string, server string, user_name string").selectExpr("*", "'' AS ip", "1 AS level", "'' AS detail")
+    log.write.parquet(str(tmp_path / "game_log.parquet"))
+    spark.conf.set("skein.output.dir", str(tmp_path / "out"))
+    try:
+        game.game_daily_kpis(spark, str(tmp_path))
+    finally:
+        spark.conf.unset("skein.output.dir")
+    aside = spark.read.parquet(str(tmp_path / "out/game_daily_kpis/quarantine/*"))
+    assert {(r.event_type, r.event_time, r.user_name) for r in aside.collect()} == {(None, time, "dee"), ("2", "--", "eve"), ("2", time, None)}

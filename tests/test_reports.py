@@ -23,6 +23,7 @@ def test_reports_match_reference_sql(spark, sf001):
     duck = duck_connection(sf001)
     assert_same_rows(game.player_daily_online(spark, sf001), duck, load("player_daily_online"))
     assert_same_rows(web.visitor_sessions(spark, sf001), duck, load("visitor_sessions"))
+    assert assert_same_rows(web.visitor_page_flow(spark, sf001), duck, load("visitor_page_flow")) > 0
     assert_same_rows(vectors.user_item_recommendations(spark, sf001), duck, load("user_item_recommendations"))
 
 
