@@ -8,11 +8,13 @@ that only some pages have become optional; text that differs turns a constant in
 text slot.  Along the way the wrapper adds up how
 much text and how much link text each slot holds over all pages of the host.
 
-The wrapper then tells which slots are the article.  Slots in menus, headers,
-footers, sidebars, notices, adverts, forms and comments never are.  On a page
-with text in an ``article`` or ``main`` element, that is the article.  On the
-host's other pages it is the smallest block that holds most of their remaining
-text, less slots that are mostly links or say the same on every page.
+The wrapper then tells which of its slots are the article: those in the smallest
+block that holds most of the text, where slots that are mostly links, or say the
+same on every page of the host, don't count.  Slots in menus, headers, footers,
+sidebars, notices, adverts, forms and comments never are.  An ``article`` or
+``main`` element is a hint: its slots are article slots as well, and on a page
+that has one, no others are.  Each page is matched against its host's expression,
+and its article is the text that the article slots took up.
 
 Wrappers are merged within tasks first and then in two steps per host, so a host
 with very many pages costs one task no more than a few hundred wrappers.
@@ -71,6 +73,11 @@ PLACE_WORDS = frozenset(
 #: Names that inside an article stand for a remark of its own.
 REMARKS = frozenset(("alert", "notice"))
 _HEADINGS_AND_PARAGRAPHS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
+#: Text that never differs is no article once so many pages of a host could be compared.
+_PAGES_TO_COMPARE = 3
+_WHOLE_PAGES = frozenset(("", "/html", "/body", "/html/body"))
+#: Slots are matched as single characters from here on, which no expression treats specially.
+_FIRST_SYMBOL = 0x10000
 _ROOTS = frozenset(("html", "body", "article", "main"))
 #: Names of slots in an element that says it is the article.
 _MARKED = re.compile(r"(?!!).*?/(?:article|main)\b")
@@ -150,7 +157,7 @@ def text_slots(html: str) -> list[tuple[str, str, int]]:
         if tag == "a":
             in_link = not mark["close"]
         elif tag == "br":
-            end_block()
+            pieces.append(" ")
         elif tag in BLOCKS:
             end_block()
             if mark["close"]:
@@ -195,19 +202,20 @@ class Item:
 
 @dataclass
 class Wrapper:
-    """A union-free regular expression over slots, and the text (and link text) that each slot holds."""
+    """A union-free regular expression over slots, and the text (and link text) that each slot holds on ``pages`` pages."""
 
     items: list[Item]
     text: Counter = field(default_factory=Counter)
     links: Counter = field(default_factory=Counter)
+    pages: int = 1
 
     def dump(self) -> str:
-        return json.dumps([[[item.slots, item.repeated, item.optional, item.constant] for item in self.items], self.text, self.links])
+        return json.dumps([[[item.slots, item.repeated, item.optional, item.constant] for item in self.items], self.text, self.links, self.pages])
 
     @staticmethod
     def load(data: str) -> Wrapper:
-        items, text, links = json.loads(data)
-        return Wrapper([Item(tuple(slots), *state) for slots, *state in items], Counter(text), Counter(links))
+        items, text, links, pages = json.loads(data)
+        return Wrapper([Item(tuple(slots), *state) for slots, *state in items], Counter(text), Counter(links), pages)
 
     def expression(self) -> str:
         """The wrapper as text, such as ``/body/h1 (/body/p)+ (/body/ul/li)?``."""
@@ -254,9 +262,9 @@ def _grouped(items: list[Item], groups: list[tuple[str, ...]]) -> list[Item]:
 
 def merge(one: Wrapper, other: Wrapper) -> Wrapper:
     """Align two wrappers: what both have stays, what one lacks becomes optional."""
-    text, links = one.text + other.text, one.links + other.links
+    text, links, pages = one.text + other.text, one.links + other.links, one.pages + other.pages
     if [i.slots for i in one.items] == [i.slots for i in other.items]:
-        return Wrapper([x.joined(y) for x, y in zip(one.items, other.items, strict=True)], text, links)
+        return Wrapper([x.joined(y) for x, y in zip(one.items, other.items, strict=True)], text, links, pages)
     left = _grouped(one.items, [i.slots for i in other.items if len(i.slots) > 1])
     right = _grouped(other.items, [i.slots for i in one.items if len(i.slots) > 1])
     items: list[Item] = []
@@ -265,7 +273,7 @@ def merge(one: Wrapper, other: Wrapper) -> Wrapper:
             items += [x.joined(y) for x, y in zip(left[a:b], right[c:d], strict=True)]
         else:
             items += [Item(x.slots, x.repeated, True, x.constant) for x in left[a:b] + right[c:d]]
-    return Wrapper(fold(items), text, links)
+    return Wrapper(fold(items), text, links, pages)
 
 
 def page_wrapper(slots: list[tuple[str, str, int]]) -> Wrapper:
@@ -282,8 +290,8 @@ def article_slots(wrapper: Wrapper) -> set[str]:
     names = [name for item in wrapper.items for name in item.slots if not name.startswith("!")]
     marked = {name for name in names if _MARKED.match(name)}
     wordy = {name for name in names if name not in marked and 2 * wrapper.links[name] <= wrapper.text[name]}
-    varying = {name for item in wrapper.items if item.constant is None for name in item.slots}
-    wordy = wordy & varying or wordy
+    if wrapper.pages >= _PAGES_TO_COMPARE:
+        wordy = wordy & {name for item in wrapper.items if item.constant is None for name in item.slots} or wordy
     total, block = sum(wrapper.text[name] for name in wordy), ""
     while True:
         below = Counter()
@@ -293,8 +301,37 @@ def article_slots(wrapper: Wrapper) -> set[str]:
         largest, held = max(below.items(), key=lambda x: (x[1], x[0]), default=("", 0))
         # A single paragraph or heading is no container.
         if 3 * held < 2 * total or not any(name.startswith(largest + "/") for name in wordy):
-            return marked | {name for name in wordy if name == block or name.startswith(block + "/")}
+            break
         block = largest
+    # Headings and lists below the block belong to the article whatever they say, unless the block is the whole page.
+    below = wordy if block in _WHOLE_PAGES else names
+    return marked | {name for name in wordy if name == block} | {name for name in below if name.startswith(block + "/")}
+
+
+def reading_plan(wrapper: Wrapper) -> str:
+    """What it takes to read a host's pages: the article slots and the expression, without the statistics."""
+    return json.dumps([sorted(article_slots(wrapper)), [[item.slots, item.repeated, item.optional] for item in wrapper.items]])
+
+
+class Reader:
+    """Takes the article out of the pages of one host."""
+
+    def __init__(self, plan: str):
+        chosen, items = json.loads(plan)
+        self.chosen = set(chosen)
+        self.symbols = {name: chr(_FIRST_SYMBOL + i) for i, name in enumerate(dict.fromkeys(name for slots, _, _ in items for name in slots))}
+        # Possessive, so that a page that doesn't fit is found out in one pass.
+        mark = {(False, False): "", (True, False): "++", (False, True): "?+", (True, True): "*+"}
+        parts = [f"((?:{''.join(self.symbols[name] for name in slots)}){mark[repeated, optional]})" for slots, repeated, optional in items]
+        self.expression = re.compile("".join(parts))
+        self.taken = [number for number, (slots, _, _) in enumerate(items, 1) if self.chosen.intersection(slots)]
+
+    def article(self, slots: list[tuple[str, str, int]]) -> str:
+        """Text of the article slots; a page that the expression doesn't match is read by the names of its slots."""
+        page = "".join(self.symbols.get(name, "\0") for name, _, _ in slots)
+        match = self.expression.fullmatch(page)
+        places = [i for number in self.taken for i in range(*match.span(number))] if match else range(len(slots))
+        return "\n".join(slots[i][1] for i in places if slots[i][0] in self.chosen)
 
 
 def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -330,17 +367,21 @@ def extract_text(pages: DataFrame, html: str = "html", url: str = "url") -> Data
     """
 
     @F.arrow_udf("string")
-    def article(htmls: pa.Array, wrappers: pa.Array) -> pa.Array:
-        kept: dict[str, set[str]] = {}
+    def article(htmls: pa.Array, plans: pa.Array) -> pa.Array:
+        readers: dict[str, Reader] = {}
         texts = []
-        for page, wrapper in zip(htmls.to_pylist(), wrappers.to_pylist(), strict=True):
-            if wrapper not in kept:
-                kept[wrapper] = article_slots(Wrapper.load(wrapper)) if wrapper else set()
-            texts.append("\n".join(text for name, text, _ in text_slots(page or "") if name in kept[wrapper]))
+        for page, plan in zip(htmls.to_pylist(), plans.to_pylist(), strict=True):
+            if plan not in readers:
+                readers[plan] = Reader(plan)
+            texts.append(readers[plan].article(text_slots(page or "")))
         return pa.array(texts, pa.string())
 
+    @F.arrow_udf("string")
+    def planned(wrappers: pa.Array) -> pa.Array:
+        return pa.array([reading_plan(Wrapper.load(wrapper)) for wrapper in wrappers.to_pylist()], pa.string())
+
     # Stored first, so that Spark knows the size and need not shuffle the pages where it is small.
-    wrappers = stored(infer_wrappers(pages, html, url), "wrappers").select(F.col("host").alias("wrapper_host"), "wrapper")
+    plans = stored(infer_wrappers(pages, html, url).select(F.col("host").alias("wrapper_host"), planned("wrapper").alias("plan")), "wrappers")
     rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("page"), url_host(F.col(url)).alias("host"))
-    found = rows.join(wrappers, F.col("host") == F.col("wrapper_host"), "left").select("page", article(F.col(f"page.{html}"), F.col("wrapper")).alias("text"))
+    found = rows.join(plans, F.col("host") == F.col("wrapper_host"), "left").select("page", article(F.col(f"page.{html}"), F.col("plan")).alias("text"))
     return found.select("page.*", F.col("text").alias("main_text")) if "main_text" not in pages.columns else found.select("page.*", "text").drop("main_text").withColumnRenamed("text", "main_text")

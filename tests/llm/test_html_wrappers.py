@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from skein.llm import html_wrappers as w
 
 #: Made-up pages of two templates.
@@ -48,8 +50,8 @@ def host_texts(pages):
     wrapper = w.page_wrapper(w.text_slots(pages[0]))
     for page in pages[1:]:
         wrapper = w.merge(wrapper, w.page_wrapper(w.text_slots(page)))
-    kept = w.article_slots(wrapper)
-    return ["\n".join(text for name, text, _ in w.text_slots(page) if name in kept) for page in pages]
+    reader = w.Reader(w.reading_plan(wrapper))
+    return [reader.article(w.text_slots(page)) for page in pages]
 
 
 def test_a_host_with_and_without_article_elements():
@@ -73,3 +75,21 @@ def test_names_of_blocks_inside_an_article():
     kept = '<h2 id="search-tips">Tips</h2><p class="alert">Mind this<div class="research ad-hoc">Text</div><section data-id="ad">More</section>'
     dropped = '<div class="cookie-notice">Cookies</div><ol class="comment-list"><li id="comment-7">First</ol><p class="ad">Buy<article class="comment">Me too</article>'
     assert host_texts([f"<article>{kept}{dropped}</article>"]) == ["Tips\nMind this\nText\nMore"]
+
+
+def test_wrappers_find_the_article_without_its_element(spark, sf001):
+    pages = spark.read.parquet(f"{sf001}/pages.parquet")
+    renamed = pages.withColumn("html", F.regexp_replace("html", r"(?i)<(/?)article\b", "<$1div"))
+    found = texts(pages)
+    assert found == texts(renamed) and sum(map(bool, found.values())) > 0.9 * len(found)
+
+
+def test_a_slot_counts_where_the_expression_takes_it():
+    plan = w.json.dumps([["a", "b"], [[["a"], False, False], [["b", "c"], True, False], [["d"], False, True]]])
+    page = [("a", "1", 0), ("b", "2", 0), ("c", "3", 0), ("b", "4", 0), ("c", "5", 0)]
+    assert w.Reader(plan).article(page) == "1\n2\n4"
+    assert w.Reader(plan).article(page[1:]) == "2\n4"  # doesn't match, so names decide
+
+
+def test_line_breaks_stay_inside_their_block():
+    assert host_texts(["<article><p>one<br>two<br/> three</p><p>four</p></article>"]) == ["one two three\nfour"]
