@@ -37,6 +37,15 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + _CONTROL, "$1$2$3")
 
 
+def _in_one_line(role: Column) -> Column:
+    """A role's name without line breaks, which end it: ``%0A`` stands for one, ``%25`` for a percent sign."""
+    return F.replace(F.replace(role, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
+
+
+def _as_given(role: Column) -> Column:
+    return F.replace(F.replace(role, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
+
+
 def _word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
 
@@ -69,7 +78,7 @@ def format_windows(turns: DataFrame, budget: int = 4096, history: int = 512, con
     )
     shown = reached.withColumn("shown", F.explode(repeats)).withColumn("repeated", F.col("shown") > F.col("window"))
 
-    head = F.concat(F.lit("<s>"), escape(F.regexp_replace("role", "\n", " ")), F.lit("\n"))
+    head = F.concat(F.lit("<s>"), escape(_in_one_line(F.col("role"))), F.lit("\n"))
     piece = shown.select("conversation", F.col("shown").alias("window"), "place", "repeated", "role", head.alias("head"), escape(F.col("text")).alias("body"))
     piece = piece.withColumn("piece", F.concat("head", "body", F.lit(TURN_END)))
     before = F.sum(F.length("piece")).over(Window.partitionBy("conversation", "window").orderBy("place")) - F.length("piece")
@@ -93,7 +102,7 @@ def read_windows(windows: DataFrame, conversation: str = "conv_id") -> DataFrame
     parts = F.split("formatted", TURN_END, -1)
     new = F.slice(parts, F.col("n_repeated") + 1, F.size(parts) - 1 - F.col("n_repeated"))
     opened = F.transform(new, lambda part: F.struct(
-        unescape(F.substring_index(F.substr(part, F.lit(4)), "\n", 1)).alias("role"),
+        _as_given(unescape(F.substring_index(F.substr(part, F.lit(4)), "\n", 1))).alias("role"),
         unescape(F.substr(part, F.locate("\n", part) + 1)).alias("text"),
     ))
     learned = F.transform("loss_spans", lambda span: unescape(F.substr(F.col("formatted"), (span["start"] + 1).cast("int"), span["length"].cast("int"))))

@@ -9,7 +9,9 @@ ridge regression per language tells it from the rest.  Because the kernel is a
 product of presence vectors, the landmarks and the regression fold into one
 weight matrix, and a batch of texts is scored by one matrix product.
 
-Texts are read whole.  Letters are lower-cased; whatever lies between letters
+Texts are read whole, long ones in pieces of equal length: a very long text holds
+nearly all n-grams of any language, so presence in the whole would tell nothing.
+Its scores are the means over its pieces.  Letters are lower-cased; whatever lies between letters
 counts as one blank.  A null text or one without letters has no language:
 it gets ``und`` and score 0.  Without training rows every text is ``und``.
 """
@@ -31,13 +33,14 @@ _ROWS_PER_PRODUCT = 64
 
 @dataclass(frozen=True)
 class KernelSettings:
-    """Sizes of the classifier; what is fitted is bounded by ``rows_per_language`` and ``landmarks``."""
+    """Sizes of the classifier; what is fitted is bounded by ``rows_per_language`` and ``landmarks``; ``piece`` is in characters."""
 
     max_n: int = 4
     feature_bits: int = 15
     rows_per_language: int = 500
     landmarks: int = 256
     ridge: float = 0.1
+    piece: int = 16_384
 
 
 @dataclass(frozen=True)
@@ -53,15 +56,18 @@ def _letters() -> np.ndarray:
     return np.array([chr(point).isalpha() for point in range(0x110000)])
 
 
-def _presence(texts: list[str], settings: KernelSettings) -> np.ndarray:
-    """One row per text, one column per hashed n-gram: 1 if the text contains it."""
-    present = np.zeros((len(texts), 1 << settings.feature_bits), dtype=np.uint8)
-    for row, text in zip(present, texts, strict=True):
-        points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-        points = np.where(_letters()[points], points, 0)
-        points = np.concatenate(([np.uint32(0)], points[(points != 0) | (np.roll(points, 1) != 0)], [np.uint32(0)]))
-        if not points.any():
-            continue
+def _pieces(text: str, settings: KernelSettings) -> list[np.ndarray]:
+    """The letters of a text with single blanks (0) between and around them, in pieces of equal length; none without letters."""
+    points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+    points = np.where(_letters()[points], points, 0)
+    points = np.concatenate(([np.uint32(0)], points[(points != 0) | (np.roll(points, 1) != 0)], [np.uint32(0)]))
+    return np.array_split(points, -(-len(points) // settings.piece)) if points.any() else []
+
+
+def _presence(pieces: list[np.ndarray], settings: KernelSettings) -> np.ndarray:
+    """One row per piece, one column per hashed n-gram: 1 if the piece contains it."""
+    present = np.zeros((len(pieces), 1 << settings.feature_bits), dtype=np.uint8)
+    for row, points in zip(present, pieces, strict=True):
         grams = np.zeros(len(points), dtype=np.uint32)
         for n in range(1, settings.max_n + 1):
             grams = (grams[: len(points) - n + 1] + points[n - 1 :]) * np.uint32(0x9E3779B1)
@@ -88,7 +94,9 @@ def _training_features(docs: DataFrame, text: str, lang: str, key: str, settings
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
-        return pa.array([np.packbits(_presence([value], settings)[0]).tobytes() for value in texts.to_pylist()], pa.binary())
+        cut = [_pieces(value, settings) for value in texts.to_pylist()]
+        # The middle piece stands for a long text.
+        return pa.array([np.packbits(_presence([p[len(p) // 2]], settings)[0]).tobytes() if p else None for p in cut], pa.binary())
 
     drawn = docs.filter(place < share[F.col(lang)]).select(F.col(lang).alias("lang"), F.col(key).alias("key"), F.col(text).alias("text"))
     return drawn.select("lang", "key", packed("text").alias("features")).limit(2 * settings.rows_per_language * len(counts)).collect()
@@ -99,10 +107,10 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
 
     ``key`` only draws the sample: it is no input of a prediction.
     """
-    rows = sorted(_training_features(docs.filter(F.col(text).isNotNull() & F.col(lang).isNotNull()), text, lang, key, settings), key=lambda r: (str(r.key), r.lang, r.features))
+    drawn = _training_features(docs.filter(F.col(text).isNotNull() & F.col(lang).isNotNull()), text, lang, key, settings)
+    rows = sorted((row for row in drawn if row.features), key=lambda r: (str(r.key), r.lang, r.features))
     present = np.array([np.unpackbits(np.frombuffer(row.features, np.uint8)) for row in rows], dtype=np.uint8).reshape(len(rows), 1 << settings.feature_bits)
-    known = present.any(axis=1)
-    present, names = present[known], [row.lang for row, keep in zip(rows, known, strict=True) if keep]
+    names = [row.lang for row in rows]
     languages = tuple(sorted(set(names)))
     if not languages:
         return LanguageModel(settings, (), np.zeros((1 << settings.feature_bits, 0), np.float32))
@@ -126,18 +134,26 @@ def predict(text: Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf(PREDICTION_TYPE)
     def classify(texts: pa.Array) -> pa.Array:
-        languages, scores = [], []
-        for start in range(0, len(texts), _ROWS_PER_PRODUCT):
-            present = _presence([value or "" for value in texts[start : start + _ROWS_PER_PRODUCT].to_pylist()], model.settings)
-            known = present.any(axis=1)
-            if not model.languages:
-                known[:] = False
-            values = _unit(present) @ model.weights if model.languages else np.zeros((len(known), 1))
-            ordered = np.sort(np.concatenate([values, np.full((len(values), 1), -1.0)], axis=1), axis=1)
-            margin = np.clip((1 + (ordered[:, -1] - ordered[:, -2]) / 2) / 2, 0, 1)
-            languages += [model.languages[i] if ok else UNDETERMINED for i, ok in zip(values.argmax(axis=1), known, strict=True)]
-            scores.append(np.where(known, margin, 0.0))
-        score = np.concatenate(scores) if scores else np.zeros(0)
+        values, count = np.zeros((len(texts), max(1, len(model.languages)))), np.zeros(len(texts))
+        waiting: list[tuple[int, np.ndarray]] = []
+
+        def add() -> None:
+            owners = [row for row, _ in waiting]
+            np.add.at(values, owners, _unit(_presence([piece for _, piece in waiting], model.settings)) @ model.weights)
+            np.add.at(count, owners, 1)
+            waiting.clear()
+
+        for row in range(len(texts) if model.languages else 0):
+            for piece in _pieces(texts[row].as_py() or "", model.settings):
+                waiting.append((row, piece))
+                if len(waiting) == _ROWS_PER_PRODUCT:
+                    add()
+        if waiting:
+            add()
+        values /= np.maximum(count, 1)[:, None]
+        ordered = np.sort(np.concatenate([values, np.full((len(values), 1), -1.0)], axis=1), axis=1)
+        score = np.where(count > 0, np.clip((1 + (ordered[:, -1] - ordered[:, -2]) / 2) / 2, 0, 1), 0.0)
+        languages = [model.languages[i] if ok else UNDETERMINED for i, ok in zip(values.argmax(axis=1), count > 0, strict=True)]
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(score, pa.float64())], ["lang", "score"])
 
     return classify.asNondeterministic()(text)  # evaluated once, also when the result is filtered

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skein.llm.text import as_bytes, word_characters
+from skein.llm.text import as_bytes, code_points, word_characters
 
 SYMBOLS = b"#*$%&|<>"
 #: Distinct words held while counting, before those too long to become common words are let go.
@@ -85,9 +85,9 @@ class LanguageReferences:
     word_shares: np.ndarray
 
 
-def _count_batches(max_bytes: int):
+def _count_batches(max_length: int):
     def short(counts: Counter) -> Counter:
-        return Counter({word: n for word, n in counts.items() if len(word) <= max_bytes})
+        return Counter({word: n for word, n in counts.items() if len(word) <= max_length or code_points(word) <= max_length})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,11 +116,11 @@ def _count_batches(max_bytes: int):
 
 
 def language_references(
-    docs: DataFrame, text: str = "text", lang: str = "lang", common_words: int = 50, max_word_bytes: int = 6, min_documents: int = 20, min_words: int = 1000
+    docs: DataFrame, text: str = "text", lang: str = "lang", common_words: int = 50, max_word_length: int = 6, min_documents: int = 20, min_words: int = 1000
 ) -> LanguageReferences:
     """Count character classes and common short words over all documents, and those of every language with ``min_documents`` and ``min_words``.
 
-    Function words are short, so only words of up to ``max_word_bytes`` bytes
+    Function words are short, so only words of up to ``max_word_length`` characters
     can become common words; that keeps the counted vocabulary small.  What
     reaches the driver is ``common_words`` words and one row of classes for
     each language.
@@ -128,16 +128,17 @@ def language_references(
     both = F.explode(F.array_distinct(F.array("lang", F.lit(""))))
     counts = (
         docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("")).alias("lang"), F.col(text).alias("text"))
-        .mapInArrow(_count_batches(max_word_bytes), "lang string, kind string, item binary, n long, share double")
+        .mapInArrow(_count_batches(max_word_length), "lang string, kind string, item binary, n long, share double")
         .withColumn("lang", both)
         .groupBy("lang", "kind", "item")
         .agg(F.sum("n").alias("n"), F.percentile_approx("share", 0.5, 1000).alias("share"))
     )
     by_count = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "item")
-    top = counts.withColumn("place", F.row_number().over(by_count)).filter(F.col("place") <= common_words).collect()
+    top = counts.withColumn("place", F.row_number().over(by_count)).filter(F.col("place") <= common_words)
+    # Labels with too few documents or words are left out here, however many there are.
+    enough = [F.max(F.when(F.col("kind") == kind, F.col("n"))).over(Window.partitionBy("lang")) >= least for kind, least in (("documents", min_documents), ("total", min_words))]
+    top = top.withColumn("enough", (F.col("lang") == "") | enough[0] & enough[1]).filter("enough").drop("enough").collect()
     totals = {row.lang: row.n for row in top if row.kind == "total" and row.n}
-    documents = {row.lang: row.n for row in top if row.kind == "documents"}
-    totals = {name: n for name, n in totals.items() if not name or n >= min_words and documents[name] >= min_documents}
     languages = tuple(sorted(totals))
     words = tuple(sorted({bytes(row.item) for row in top if row.kind == "word" and row.lang in totals}))
     column = {word: i for i, word in enumerate(words)}

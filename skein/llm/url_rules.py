@@ -46,7 +46,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     known = rules.withColumn("digest", _digest(F.col("rule_host"), F.col("rule_path"))).withColumn("short", F.substring("digest", 1, 4))
     lengths = [row[0] for row in rules.select(F.length("rule_path")).distinct().collect()]  # no more than a path has characters
 
-    named = pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
+    named = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("page"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     labels = F.split("host", r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     cuts = F.filter(F.array(*map(F.lit, lengths)) if lengths else F.array().cast("array<int>"), lambda n: n <= F.length("path"))
@@ -59,4 +59,5 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     confirmed = expanded.withColumn("short", F.substring("full", 1, 4)).join(known, "short").filter(F.col("full") == F.col("digest"))
     weight = F.struct(F.length("rule_host") + F.length("rule_path"), F.length("rule_host"), "rule_verdict")
     decided = confirmed.groupBy("host", "path").agg(F.max_by(F.struct(F.concat("rule_host", "rule_path").alias("rule"), F.col("rule_verdict").alias("verdict")), weight).alias("decided"))
-    return named.join(decided, ["host", "path"], "left").withColumns({"rule": F.col("decided.rule"), "verdict": F.coalesce("decided.verdict", F.lit(default))}).drop("decided")
+    given = [F.col(f"page.`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    return named.join(decided, ["host", "path"], "left").select(*given, "host", "path", F.col("decided.rule").alias("rule"), F.coalesce("decided.verdict", F.lit(default)).alias("verdict"))

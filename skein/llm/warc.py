@@ -50,7 +50,7 @@ def _headers(*lines: tuple[str, Column]) -> Column:
 
 
 def _record(kind: Column, record_id: Column, block: Column, mime: str, *lines: tuple[str, Column]) -> Column:
-    head = _headers(("WARC-Type", kind), ("WARC-Record-ID", record_id), ("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")), *lines,
+    head = _headers(("WARC-Type", kind), ("WARC-Record-ID", record_id), ("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")), *lines,
                     ("Content-Type", F.lit(mime)), ("Content-Length", F.octet_length(block)))
     return F.concat(F.lit(f"WARC/1.1{_BREAK}"), head, F.lit(_BREAK), block)
 

@@ -17,6 +17,7 @@ TURNS = [
     (3, 1, "assistant", "tie"),
     (None, 0, "assistant", "no id\n"),
     (4, 0, "</s>", "odd role"),
+    (4, 1, "two\nlines %0A %250A\n", "odder role"),
     (5, 0, "user", "long " * 5000),
     (5, 1, "assistant", "ü" * 20000),
 ]

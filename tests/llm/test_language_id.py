@@ -1,3 +1,4 @@
+import numpy as np
 from pyspark.sql import functions as F
 
 from skein.llm import language_id
@@ -34,3 +35,21 @@ def test_nothing_to_learn_from(documents):
     model = language_id.train(documents.limit(0))
     assert {r.p.lang for r in documents.select(language_id.predict(F.col("text"), model).alias("p")).collect()} == {"und"}
     assert documents.limit(0).select(language_id.predict(F.col("text"), model)).count() == 0
+
+
+def test_a_very_long_text_has_the_language_of_its_parts(spark):
+    """Made-up words of seven letters, drawn from letters that differ in frequency: millions of them hold nearly all n-grams."""
+    draw = np.random.default_rng(5)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz"))
+
+    def prose(lang, words):
+        odds = np.arange(1, 27.0) ** (2 if lang == "up" else -1)
+        return " ".join(map("".join, draw.choice(letters, (words, 7), p=odds / odds.sum())))
+
+    docs = spark.createDataFrame([(i, prose(lang, 300), lang) for i, lang in enumerate(["up", "down"] * 40)], "doc_id long, text string, lang string")
+    model = language_id.train(docs)
+    texts = spark.createDataFrame([(lang, n, prose(lang, n)) for lang in ("up", "down") for n in (2_000, 500_000)], "lang string, n long, text string")
+    told = {(r.lang, r.n): r.p for r in texts.select("lang", "n", language_id.predict(F.col("text"), model).alias("p")).collect()}
+    for lang in ("up", "down"):
+        short, long = told[lang, 2_000], told[lang, 500_000]
+        assert short.lang == long.lang == lang and long.score > short.score - 0.05

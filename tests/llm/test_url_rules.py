@@ -21,7 +21,7 @@ def test_verdicts_match_a_plain_search(spark):
     hosts = ["com", "example.com", "www.Example.com", "a.www.example.com", "notexample.com", "x.net", "net", "net.org", "", "a..com"]
     urls = [f"{draw.choice(['http', 'HTTPS', ''])}://{draw.choice(hosts)}{draw.choice(['', '/', '/en', '/en/1', '/es', '/esp/x', '/EN/'])}{draw.choice(['', '?u=/en/', '#t', '?a://b/c'])}" for _ in range(300)]
     urls += [None, "", "no scheme", "://", "line\n://x.com/en/\nnext", *urls[:20]]
-    pages = spark.createDataFrame([(i, u, "old", "old") for i, u in enumerate(urls)], "page_id long, url string, verdict string, rule string")
+    pages = spark.createDataFrame([(i, u, "old", "old", "old") for i, u in enumerate(urls)], "page_id long, url string, verdict string, rule string, decided string")
     rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
     rows = judge_urls(pages, rules).collect()
     assert len(rows) == len(urls)
