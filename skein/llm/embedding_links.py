@@ -2,11 +2,14 @@
 
 Pivots are taken from a bounded sample of the vectors, none close to another, so
 that a large group of similar vectors doesn't take most of them and its members
-agree on their nearest ones.  Every vector is described by
-its ``nearest`` pivots and entered into one inverted list for each.  Vectors that
-share enough pivots are candidates, and a candidate pair is a link if its cosine,
-in double precision, reaches the threshold.  A pair is compared only in the list
-of the lowest pivot that it shares.
+agree on their nearest ones.  Where all vectors point much the same way, pivots
+may lie closer.  Every vector is described by its ``nearest`` pivots and entered
+into one inverted list for each.  There are more pivots the more vectors there
+are, so the share of pairs that meet in a list falls as the table grows.
+
+Vectors that share enough pivots are candidates; only for them is the cosine
+computed, in double precision, and a link is a candidate pair that reaches the
+threshold.  A pair is judged only in the list of the lowest pivot that it shares.
 
 Only vectors with equal labels are compared.  Equal vectors are collapsed first
 and counted with their number.  Long lists are split into blocks, and each pair
@@ -31,14 +34,22 @@ from skein.llm.components import connected_components
 from skein.llm.storage import stored
 
 
+_ROWS_AT_ONCE = 32
+
+
 @dataclass(frozen=True)
 class PivotSettings:
-    """At most ``pivots`` of ``sample`` vectors, with cosines below ``spacing``, are pivots; a pair needs ``shared`` of the ``nearest`` ones in common."""
+    """Twice the square root of the number of vectors, from ``least_pivots`` to ``most_pivots``, are pivots.
+
+    They come from ``sample`` vectors and have cosines below ``spacing``: the first one that leaves enough, or the last.
+    A pair needs ``shared`` of the ``nearest`` pivots in common.
+    """
 
     min_cosine: float = 0.98
-    pivots: int = 128
-    sample: int = 4096
-    spacing: float = 0.9
+    least_pivots: int = 128
+    most_pivots: int = 8192
+    sample: int = 16_384
+    spacing: tuple[float, ...] = (0.9, 0.95, 0.97)
     nearest: int = 8
     shared: int = 2
     block_rows: int = 1024
@@ -51,14 +62,17 @@ def _unit(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _spaced(sample: np.ndarray, settings: PivotSettings) -> np.ndarray:
-    """Vectors of the sample, in its order, without those close to one taken before."""
+def _spaced(sample: np.ndarray, wanted: int, spacing: tuple[float, ...]) -> np.ndarray:
+    """Up to ``wanted`` vectors of the sample, in its order, without those close to one taken before."""
     taken: list[int] = []
-    free = np.ones(len(sample), bool)
-    while free.any() and len(taken) < settings.pivots:
-        taken.append(int(free.argmax()))
-        free &= sample @ sample[taken[-1]] < settings.spacing
-        free[taken[-1]] = False
+    for closest in spacing:
+        taken, free = [], np.ones(len(sample), bool)
+        while free.any() and len(taken) < wanted:
+            taken.append(int(free.argmax()))
+            free &= sample @ sample[taken[-1]] < closest
+            free[taken[-1]] = False
+        if len(taken) >= min(wanted, len(sample) // 4):
+            break
     return sample[taken]
 
 
@@ -81,12 +95,16 @@ def _compare(settings: PivotSettings):
         group = group.combine_chunks()
         block = group["block"].to_numpy()
         rep, copies, vectors = group["rep"].to_numpy(), group["copies"].to_numpy(), _unit(group["vector"].combine_chunks())
-        near = np.zeros((len(rep), settings.pivots), np.float32)
         listed = group["near"].combine_chunks()
-        near[np.repeat(np.arange(len(rep)), listed.value_lengths().to_numpy()), listed.flatten().to_numpy()] = 1
+        pivots, column = np.unique(listed.flatten().to_numpy(), return_inverse=True)  # few of all: the rows lie close together
+        near = np.zeros((len(rep), len(pivots)), np.float32)
+        near[np.repeat(np.arange(len(rep)), listed.value_lengths().to_numpy()), column] = 1
+        lower = int(np.searchsorted(pivots, pivot))
         a, b = np.flatnonzero(block == left), np.flatnonzero(block == right)
-        met = (near[a] @ near[b].T >= min(settings.shared, near.sum(axis=1).min(initial=settings.shared))) & (near[a, :pivot] @ near[b, :pivot].T == 0)
-        met &= vectors[a] @ vectors[b].T >= settings.min_cosine
+        met = (near[a] @ near[b].T >= min(settings.shared, near.sum(axis=1).min(initial=settings.shared))) & (near[a, :lower] @ near[b, :lower].T == 0)
+        for start in range(0, len(a), _ROWS_AT_ONCE):
+            row, other = np.nonzero(met[start : start + _ROWS_AT_ONCE])
+            met[start + row, other] = np.einsum("ij,ij->i", vectors[a[start + row]], vectors[b[other]]) >= settings.min_cosine
         if left == right:
             np.fill_diagonal(met, False)
         counts = [(rep[a], met @ copies[b])] + ([] if left == right else [(rep[b], met.T @ copies[a])])
@@ -131,15 +149,20 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     )
 
 
-def _links_of_width(reps: DataFrame, settings: PivotSettings) -> DataFrame:
-    """``(a, b, n)``: rows with a = b count the vectors that a links to; the others are links."""
-    sample = reps.select("vector", F.xxhash64("rep").alias("draw"), "rep").orderBy("draw", "rep").limit(settings.sample).select("vector").toArrow()
-    pivots = _spaced(_unit(sample["vector"].combine_chunks()), settings)
+def _described(reps: DataFrame, settings: PivotSettings) -> DataFrame:
+    """``reps`` with their nearest pivots, ``near``."""
+    wanted = min(settings.most_pivots, max(settings.least_pivots, int(2 * reps.count() ** 0.5)))
+    drawn = reps.select("vector", F.xxhash64("rep").alias("draw"), "rep").orderBy("draw", "rep").limit(min(settings.sample, 8 * wanted))
+    pivots = _spaced(_unit(drawn.select("vector").toArrow()["vector"].combine_chunks()), wanted, settings.spacing)
     kind = reps.schema["vector"].dataType.simpleString()
-    described = reps.select("label", "rep", "copies", "vector").mapInArrow(
+    return reps.select("label", "rep", "copies", "vector").mapInArrow(
         _nearest_pivots(pivots, settings.nearest), f"label {reps.schema['label'].dataType.simpleString()}, rep long, copies long, vector {kind}, near array<short>"
     )
-    listed = stored(described, "pivots").withColumn("pivot", F.explode("near"))
+
+
+def _links_of_width(reps: DataFrame, settings: PivotSettings) -> DataFrame:
+    """``(a, b, n)``: rows with a = b count the vectors that a links to; the others are links."""
+    listed = stored(_described(reps, settings), "pivots").withColumn("pivot", F.explode("near"))
     blocks = listed.groupBy("label", "pivot").agg(F.ceil(F.count("*") / settings.block_rows).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
     pairs = (

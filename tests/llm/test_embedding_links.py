@@ -1,7 +1,11 @@
 import math
 
 import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
+from skein.llm import embedding_links
 from skein.llm.embedding_links import PivotSettings, link_vectors
 
 
@@ -58,3 +62,21 @@ def test_a_large_group_of_noisy_copies_is_linked_whole(spark):
     found = {r.vec_id: r.n_links for r in link_vectors(frame).collect()}
     assert all(found[i] <= n for i, n in enumerate(exact))
     assert sum(found.values()) >= 0.99 * exact.sum(), sum(found.values()) / exact.sum()
+
+
+@pytest.mark.parametrize("common", [0.0, 3.0])
+def test_the_share_of_pairs_that_meet_falls_as_the_table_grows(spark, common):
+    """Also where all vectors point much the same way (``common``); planted pairs are still found."""
+    draw = np.random.default_rng(9)
+    shares = []
+    for size in (1500, 12_000):
+        vectors = common + draw.normal(size=(size, 48))
+        vectors[1::10] = vectors[::10] + draw.normal(scale=0.05, size=vectors[::10].shape)
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        frame = spark.createDataFrame(pd.DataFrame({"rep": range(size), "label": 1, "copies": 1, "vector": vectors.tolist()}))
+        lists = embedding_links._described(frame, PivotSettings()).select(F.explode("near").alias("pivot")).groupBy("pivot").count().collect()
+        shares.append(sum(r["count"] ** 2 for r in lists) / size**2)
+        exact = (unit @ unit.T >= 0.98).sum() - size
+        found = link_vectors(frame.select(F.col("rep").alias("vec_id"), F.col("vector").alias("embedding"), "label"))
+        assert found.agg(F.sum("n_links")).first()[0] >= 0.95 * exact > 0
+    assert shares[1] < 0.8 * shares[0]
