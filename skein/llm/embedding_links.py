@@ -171,4 +171,6 @@ def _links_of_width(reps: DataFrame, settings: PivotSettings) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
     )
-    return pairs.select("label", "pivot", "left", "right", "block", "rep", "copies", "vector", "near").groupBy("label", "pivot", "left", "right").applyInArrow(_compare(settings), "a long, b long, n long")
+    # Dealt by block pair as well: grouping alone would keep all blocks of a list in the task that joined their number.
+    dealt = pairs.select("label", "pivot", "left", "right", "block", "rep", "copies", "vector", "near").repartition("label", "pivot", "left", "right")
+    return dealt.groupBy("label", "pivot", "left", "right").applyInArrow(_compare(settings), "a long, b long, n long")
