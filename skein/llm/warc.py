@@ -8,8 +8,8 @@ headers alone.
 
 A WARC record ends with two line breaks, so Spark's text writer writes archives
 when its line separator is just that.  Archives are gzip files that readers take
-from front to back.  Reading streams record by record and checks every payload
-against its digest; the records of a capture are then joined through the
+from front to back.  Reading streams record by record, so archives and pages may
+be large, and checks every payload against its digest; the records of a capture are then joined through the
 concurrent-to identifiers into one nested row.
 
 A null page has an empty payload.  A null URL leaves its header out.  Repeated
@@ -19,16 +19,16 @@ rows are captures of their own: all but one revisit the first.
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
-import io
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _BREAK = "\r\n"
+_MARK = b"WARC/"
 _HEX_32, _BASE_32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 RECORD_TYPE = (
@@ -95,55 +95,82 @@ def write_captures(pages: DataFrame, path: str, key: str = "page_id", url: str =
     records.write.option("lineSep", _BREAK * 2).option("compression", "gzip").option("maxRecordsPerFile", records_per_file).text(path)
 
 
-def parse_archive(stream: io.BufferedIOBase, with_payload: bool = True) -> Iterator[tuple]:
-    """The records of one archive, as tuples of ``RECORD_TYPE``."""
-    while line := stream.readline():
-        if not line.startswith(b"WARC/"):
+def missing_bytes(record: bytes) -> int:
+    """How much of a record's block is yet to come, by the length that its header states; at least 1 while the header is open."""
+    top, end, rest = record.partition(b"\r\n\r\n")
+    if not end:
+        return 1
+    length = re.search(rb"(?i)\r\ncontent-length:\s*(\d+)", top)
+    return max(0, int(length[1]) - len(rest)) if length else 0
+
+
+def parse_record(record: bytes, with_payload: bool = True) -> tuple:
+    """One whole record, whatever follows its block, as a tuple of ``RECORD_TYPE``."""
+    top, _, rest = record.partition(b"\r\n\r\n")
+    lines = [line.partition(":") for line in top.decode("utf-8", "replace").split(_BREAK)[1:]]
+    head = {name.lower(): value.strip() for name, _, value in lines}
+    block = rest[:int(head.get("content-length", 0))]
+    kind, digest, size, payload, fields, matches = head.get("warc-type"), None, None, None, None, None
+    if kind in ("response", "revisit"):
+        http, _, body = block.partition(b"\r\n\r\n")
+        digest = head.get("warc-payload-digest", "").removeprefix("sha1:") or None
+        if kind == "response":
+            actual = base64.b32encode(hashlib.sha1(body).digest()).decode()
+            digest, matches, size, payload = digest or actual, digest in (None, actual), len(body), body if with_payload else None
+        else:
+            lengths = [line.partition(b":")[2] for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:")]
+            size = int(lengths[0]) if lengths else None
+    elif kind == "metadata":
+        fields = block.decode("utf-8", "replace")
+    return (head.get("warc-record-id"), kind, head.get("warc-concurrent-to"), head.get("warc-refers-to"), head.get("warc-target-uri"), digest, size, matches, fields, payload)
+
+
+def join_pieces(pieces: Iterable[tuple[int, bytes]]) -> Iterator[bytes]:
+    """The records of archives cut at every ``_MARK``, given as ``(archive, piece)`` in order.
+
+    A page can hold the mark itself, so a record goes on until its block is whole.  What comes before an
+    archive's first mark is no record, nor is one that its archive breaks off.
+    """
+    current, held, missing = None, [], 0
+    for archive, piece in pieces:
+        if archive != current:
+            current, held, missing = archive, [], 0
             continue
-        head: dict[str, str] = {}
-        while (line := stream.readline().rstrip(b"\r\n")):
-            name, _, value = line.decode("utf-8", "replace").partition(":")
-            head[name.lower()] = value.strip()
-        block = stream.read(int(head.get("content-length", 0)))
-        kind, digest, size, payload, fields, matches = head.get("warc-type"), None, None, None, None, None
-        if kind in ("response", "revisit"):
-            http, _, body = block.partition(b"\r\n\r\n")
-            digest = head.get("warc-payload-digest", "").removeprefix("sha1:") or None
-            if kind == "response":
-                actual = base64.b32encode(hashlib.sha1(body).digest()).decode()
-                digest, matches, size, payload = digest or actual, digest in (None, actual), len(body), body if with_payload else None
-            else:
-                lengths = [line.partition(b":")[2] for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:")]
-                size = int(lengths[0]) if lengths else None
-        elif kind == "metadata":
-            fields = block.decode("utf-8", "replace")
-        yield (head.get("warc-record-id"), kind, head.get("warc-concurrent-to"), head.get("warc-refers-to"), head.get("warc-target-uri"), digest, size, matches, fields, payload)
+        held += [_MARK, piece]
+        missing -= len(_MARK) + len(piece)
+        if missing <= 0:
+            record = b"".join(held)
+            missing = missing_bytes(record)
+            if not missing:
+                yield record
+                held = []
 
 
 def read_records(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
-    """All records of the archives below ``path``, checked against their digests; payloads only if asked for."""
+    """All records of the archives below ``path``, checked against their digests; payloads only if asked for.
+
+    Archives are read as texts cut at the mark that starts a record, so a task holds some records, never a whole archive.
+    """
     types = (pa.string(),) * 6 + (pa.int64(), pa.bool_(), pa.string(), pa.binary())
     names = [part.split()[0] for part in RECORD_TYPE.split(", ")]
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), types, strict=True)], names)
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), types, strict=True)], names)
 
-        for batch in batches:
-            for content in batch.column(0):
-                raw = io.BytesIO(content.as_buffer())
-                stream = io.BufferedReader(gzip.GzipFile(fileobj=raw)) if content.as_buffer()[:2].to_pybytes() == b"\x1f\x8b" else raw
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = ((archive.as_py(), piece.as_py()) for batch in batches for archive, piece in zip(*batch.columns, strict=True))
+        rows, held = [], 0
+        for record in join_pieces(pieces):
+            rows.append(parse_record(record, with_payload))
+            held += len(record) if with_payload else 0
+            if len(rows) >= 5000 or held >= 1 << 24:
+                yield batch_of(rows)
                 rows, held = [], 0
-                for row in parse_archive(stream, with_payload):
-                    rows.append(row)
-                    held += len(row[-1] or b"")
-                    if len(rows) >= 5000 or held >= 1 << 24:
-                        yield batch_of(rows)
-                        rows, held = [], 0
-                if rows:
-                    yield batch_of(rows)
-
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, RECORD_TYPE)
+        if rows:
+            yield batch_of(rows)
+
+    pieces = spark.read.option("lineSep", _MARK.decode()).text(path)
+    return pieces.select(F.xxhash64("_metadata.file_path").alias("archive"), F.col("value").cast("binary")).mapInArrow(parse, RECORD_TYPE)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:

@@ -38,3 +38,16 @@ def test_empty_table(spark):
     folder = fresh_folder(spark, "archives")
     warc.write_captures(spark.createDataFrame([], "page_id long, url string, html string"), folder)
     assert warc.assemble_captures(warc.read_records(spark, folder)).count() == 0
+
+
+def test_records_of_cut_and_foreign_archives(spark, tmp_path):
+    """Made-up archives: one breaks off inside a page that quotes records, one is not compressed and ends without line breaks."""
+    def record(name, body):
+        return b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: %s\r\nContent-Length: %d\r\n\r\nHTTP/1.1 200 OK\r\n\r\n%s" % (name, len(body) + 19, body)
+
+    quoting = b"WARC/ WARC/1.1\r\n\r\nContent-Length: 3\r\n\r\nWARC/"
+    whole, cut = b"\r\n\r\n".join([record(b"a", quoting), record(b"b", b"\xff\x00")]), record(b"c", quoting * 3)[:-20]
+    (tmp_path / "1.warc").write_bytes(whole + b"\r\n\r\n" + cut)
+    (tmp_path / "2.warc").write_bytes(record(b"d", quoting * 2_000 + b"."))
+    rows = {r.record_id: bytes(r.payload) for r in warc.read_records(spark, str(tmp_path)).collect()}
+    assert rows == {"a": quoting, "b": b"\xff\x00", "d": quoting * 2_000 + b"."}
