@@ -12,6 +12,7 @@ from skein.functions import text as tx
 from skein.operators import aggregates, changes, dictionary, search, similarity
 from skein.operators import text as textops
 from skein.operators.joins import attach_total, join_pairs
+from skein.operators.near_texts import near_text_groups
 from skein.operators.ordering import global_positions
 from skein.session import fresh_path, publish_latest
 from skein.sources.jdbc import read_jdbc_query
@@ -314,6 +315,17 @@ def faq_ask_edit_similarity(spark: SparkSession, data_dir: str, min_sim: float =
     return similarity.edit_similarity_pairs(rows, "id", "ask", [F.col("classify_name"), _prefix2(F.col("ask"))], min_sim)
 
 
+def faq_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions that are asked nearly alike anywhere in the knowledge base, in groups that editors can merge.
+
+    Two questions are alike when at most a fifth of the longer one's characters differ; white space around them is ignored.
+    """
+    rows = faq(spark, data_dir).select("id", "ask")
+    trimmed = rows.withColumn("ask", F.regexp_replace("ask", rf"^{tx.WHITESPACE}|{tx.WHITESPACE}\z", ""))
+    groups = near_text_groups(trimmed, "id", "ask")
+    return rows.join(groups, "id").select("id", "group_id", F.col("members").alias("questions"), "ask")
+
+
 def faq_char_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of character counts of each question and its plain answer."""
     return similarity.char_correlation(faq(spark, data_dir), "id", "ask", "pure_text_answer")
