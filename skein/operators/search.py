@@ -15,6 +15,7 @@ where N counts documents whose field is not null and avgdl is their mean token c
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -233,13 +234,15 @@ def wildcard_regex(pattern: str) -> str:
 def search_pattern(token_rows: DataFrame, pattern: str, kind: str = "wildcard", id_col: str = "id") -> DataFrame:
     """``(term, id, tf)`` for vocabulary terms matching a wildcard or a whole-term regular expression.
 
-    The pattern is tested once per distinct term, then the matching terms are
-    semi-joined back to the token rows.
+    Tokens are tested where they are read, those with the wildcard's literal
+    start only, so the texts are split once and just the hits are shuffled.
     """
-    regex = wildcard_regex(pattern) if kind == "wildcard" else f"^(?:{pattern})\\z"
-    vocab = token_rows.select("term").distinct().where(F.col("term").rlike(regex))
-    hits = token_rows.join(vocab, "term", "left_semi")
-    return hits.groupBy("term", id_col).agg(F.count(F.lit(1)).cast("int").alias("tf"))
+    if kind == "wildcard":
+        start = re.match(r"[^?*]*", pattern)[0]
+        matches = F.col("term").startswith(start) & F.col("term").rlike(wildcard_regex(pattern))
+    else:
+        matches = F.col("term").rlike(f"^(?:{pattern})\\z")
+    return token_rows.where(matches).groupBy("term", id_col).agg(F.count(F.lit(1)).cast("int").alias("tf"))
 
 
 def search_fuzzy(token_rows: DataFrame, term: str, edits: int = 2, id_col: str = "id") -> DataFrame:
