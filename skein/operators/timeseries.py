@@ -47,17 +47,15 @@ def series_histogram(df: DataFrame, ts: str, series: str, interval: str = "1 hou
                      name: str = "hour_start") -> DataFrame:
     """Row count per (series, bucket) for every series and every bucket of the whole span.
 
-    The series values are few (a scalar array) and the buckets are generated
-    from the span, so the full grid is one ``explode`` per bucket row, left-joined
-    to the aggregated counts; missing cells get 0.
+    Every distinct series takes the buckets of the span, and the aggregated
+    counts are left-joined to this grid; missing cells get 0.
     """
     start = bucket_start(F.col(ts), interval).alias(name)
     counts = df.groupBy(F.col(series), start).agg(F.count(F.lit(1)).alias("requests"))
-    values = counts.select(F.collect_set(series)).scalar()
-    span = counts.agg(F.min(name).alias("lo"), F.max(name).alias("hi"))
-    calendar = span.select(
-        F.explode(F.sequence("lo", "hi", F.expr(f"make_dt_interval(0, 0, 0, {step_seconds})"))).alias(name)
-    ).select(name, F.explode(values).alias(series))
+    first, last = counts.select(F.min(name)).scalar(), counts.select(F.max(name)).scalar()
+    hours = F.sequence(first, last, F.expr(f"make_dt_interval(0, 0, 0, {step_seconds})"))
+    named = counts.where(F.col(series).isNotNull()).select(series).distinct()
+    calendar = named.select(series, F.explode(hours).alias(name))
     out = calendar.join(counts, [series, name], "left")
     return out.select(series, name, F.coalesce(F.col("requests"), F.lit(0)).cast("bigint").alias("requests"))
 

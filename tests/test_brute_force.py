@@ -11,6 +11,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from skein.plans import catalog, documents, faq, messages, store, vectors, web
 
@@ -369,3 +370,36 @@ def test_hash_buckets_keep_addresses_together(spark, sf001, tables):
     for r in rows:
         buckets[r.client_ip].add(r.bucket)
     assert all(len(b) == 1 and 0 <= next(iter(b)) < 16 for b in buckets.values())
+
+
+def test_approximate_percentiles_stay_near_their_rank(spark, sf001, tables):
+    hours = collections.defaultdict(list)
+    for row in tables("access_log"):
+        if row["request_time"] is not None and row["ts"] is not None:
+            hours[row["ts"].replace(minute=0, second=0, microsecond=0, tzinfo=None)].append(row["request_time"])
+    got = collect(web.request_time_percentiles_approx(spark, sf001).withColumn("hour", F.date_format("hour_start", "yyyy-MM-dd HH:mm:ss")))
+    assert {r["hour"]: r["n"] for r in got} == {str(hour): len(values) for hour, values in hours.items()}
+    for r in got:
+        values = sorted(hours[dt.datetime.fromisoformat(r["hour"])])
+        for p in (1, 5, 25, 50, 75, 95, 99):
+            rank = -(-p * len(values) // 100)
+            held = [i for i, v in enumerate(values, 1) if v == r[f"p{p}"]]
+            assert held and min(abs(i - rank) for i in held) <= 0.01 * len(values)
+
+
+def test_questions_found_by_equal_wordings(spark, sf001, tables):
+    groups, wanted = [["银行卡", "密码"], ["提现"]], "密码"
+    want = {r["id"]: (sorted(w for w in groups[0] if w in r["ask"]), wanted in r["ask"]) for r in tables("faq") if r["ask"] and any(w in r["ask"] for w in groups[0])}
+    got = {r["id"]: (r["found"], r["literal"]) for r in collect(faq.faq_search_synonyms(spark, sf001, wanted, groups))}
+    assert want and got == want
+
+
+def test_question_tokens_by_synonym_rules(spark, sf001, tables):
+    """One rule replaces a word by another; every other token stands for itself."""
+    want = collections.Counter()
+    for r in tables("faq"):
+        joined = re.sub("密码", "\0", r["ask"] or "")
+        for term, _, _ in ((m.group().lower(), 0, 0) for m in regex.finditer(r"\0|" + TOKEN.pattern, joined)):
+            want[(r["id"], "密码" if term == "\0" else term, "口令" if term == "\0" else term)] += 1
+    got = collections.Counter((r["id"], r["term"], r["synonym"]) for r in collect(faq.faq_synonym_tokens(spark, sf001, ["密码 => 口令"])))
+    assert got == want
