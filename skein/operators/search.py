@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from skein.functions.text import tokens
+from skein.operators.blocks import best_products
 from skein.operators.joins import attach_total
 from skein.operators.logs import top_per_group
 
@@ -99,8 +100,7 @@ def query_terms(spark: SparkSession, text: str) -> DataFrame:
     return spark.range(1).select(F.explode(F.array_distinct(tokens(F.lit(text)))).alias("term"))
 
 
-def term_hits(docs: DataFrame, id_col: str, fields: Sequence[str], terms: DataFrame,
-              query_key: Sequence[str] = ()) -> DataFrame:
+def term_hits(docs: DataFrame, id_col: str, fields: Sequence[str], terms: DataFrame) -> DataFrame:
     """``(field, id, term, tf, dl, df)`` for query terms present in documents, plus ``n_docs``, ``avgdl``.
 
     Tokens are exploded and filtered against the query terms inside the scan's
@@ -109,10 +109,9 @@ def term_hits(docs: DataFrame, id_col: str, fields: Sequence[str], terms: DataFr
     """
     ft = field_tokens(docs, id_col, fields)
     exploded = ft.select("field", "id", F.size("toks").alias("dl"), F.explode("toks").alias("term"))
-    qt = terms.select(*query_key, "term").distinct()
     # the vocabulary of the queries: broadcast only after its size is checked (a table of
     # queries can have a vocabulary as large as the documents')
-    vocab = qt.select("term").distinct()
+    vocab = terms.select("term").distinct()
     matched = exploded.join(vocab, "term", "left_semi")
     tf = matched.groupBy("field", "term", "id").agg(F.count(F.lit(1)).alias("tf"), F.first("dl").alias("dl"))
     df = tf.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
@@ -126,8 +125,6 @@ def term_hits(docs: DataFrame, id_col: str, fields: Sequence[str], terms: DataFr
         # per-field statistics: one row per field, broadcast (bounded by the number of fields)
         stats = ft.groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"), F.avg(F.size("toks")).alias("avgdl"))
         hits = hits.join(F.broadcast(stats), "field")
-    if query_key:
-        hits = hits.join(qt, "term")
     return hits
 
 
@@ -176,11 +173,18 @@ def search_fields(docs: DataFrame, id_col: str, text: str, boosts: Mapping[str,
 
 def search_many(docs: DataFrame, id_col: str, field: str, queries: DataFrame, query_id: str, query_text: str,
                 k: int = 3) -> DataFrame:
-    """One match search per query row, all in one job: ``(query_id, id, score, rank)`` for ranks 1..k."""
+    """One match search per query row, all in one job: ``(query_id, id, score, rank)`` for ranks 1..k.
+
+    Each document becomes the vector of its terms' scores, so a query's score is
+    a dot product.  Ids are whole numbers; terms are compared by a 64-bit hash.
+    """
     qterms = queries.select(F.col(query_id).alias("query_id"), F.explode(F.array_distinct(tokens(F.col(query_text)))).alias("term"))
-    hits = scored_hits(term_hits(docs, id_col, [field], qterms, query_key=["query_id"]))
-    per = hits.groupBy("query_id", "id").agg(F.sum("score").alias("score"))
-    return rank_top(per, k, group=["query_id"]).select("query_id", "id", "score", "rank")
+    hits = scored_hits(term_hits(docs, id_col, [field], qterms))
+    term = F.xxhash64("term")
+    asked = qterms.groupBy(F.col("query_id").cast("long").alias("id")).agg(F.sort_array(F.collect_set(term)).alias("features"))
+    asked = asked.withColumn("weights", F.transform("features", lambda _: F.lit(1.0)))
+    lists = hits.groupBy(F.col("id").cast("long").alias("id")).agg(F.collect_list(F.struct(term.alias("f"), F.col("score").alias("w"))).alias("terms"))
+    return best_products(asked, lists.select("id", F.col("terms.f").alias("features"), F.col("terms.w").alias("weights")), k)
 
 
 def search_boolean(token_rows: DataFrame, must: Sequence[str] = (), should: Sequence[str] = (),
