@@ -21,7 +21,7 @@ from skein.session import cut_lineage
 
 # rows and bytes handed to Spark at a time
 _LINES_AT_ONCE = 10_000
-_BYTES_AT_ONCE = 16 << 20
+_BYTES_AT_ONCE = 2 << 20
 
 
 def _spread(paths: DataFrame) -> DataFrame:
